@@ -1,0 +1,20 @@
+"""Joins whose small side is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a join side may have to be broadcast; above it the join shuffles.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join, broadcasting ``small`` only when a count proves it small.
+
+    ``small`` should be materialised (checkpointed) by the caller, so the
+    count and the join read it once instead of recomputing it."""
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
