@@ -39,18 +39,19 @@ def _metadata(pages: DataFrame) -> DataFrame:
 def ingest_facts(pages: DataFrame) -> DataFrame:
     """Per-page facts, materialised once: every later decision reads these
     instead of parsing bodies again."""
-    return materialize(page_facts(pages))
+    return materialize(page_facts(P.spread(pages)))
 
 
-def ingest_records(pages: DataFrame, runs: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+def ingest_records(pages: DataFrame, runs: DataFrame, facts: DataFrame | None = None,
+                   win: DataFrame | None = None) -> DataFrame:
     """Bronze rows from pages: one per array element of each winning
     attempt's chosen pages, repeated records kept."""
     facts = ingest_facts(pages) if facts is None else facts
     chosen = chosen_pages(facts)
-    win = winners(attempt_status(runs, chosen))
+    win = winners(attempt_status(runs, chosen)) if win is None else win
     win_pages = materialize(chosen.join(win.select("fetch_id", "endpoint"), "fetch_id")
                             .select("page_id", "endpoint"))
-    bodies = join_checked(pages.select("page_id", "fetch_id", "run_date", "page_no", "body"),
+    bodies = join_checked(P.spread(pages.select("page_id", "fetch_id", "run_date", "page_no", "body")),
                           win_pages, "page_id")
     return P.records(P.parse_pages(bodies),
                      ["endpoint", "run_date", "fetch_id", "page_no"]).select(*BRONZE_INGEST_COLUMNS)
@@ -69,11 +70,17 @@ def snapshot_key() -> F.Column:
                        F.substring(F.sha2(F.col("endpoint"), 256), 1, 16))
 
 
-def write_bronze(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+def write_bronze(spark: SparkSession, records: DataFrame, root: str,
+                 snapshots: DataFrame | None = None) -> DataFrame:
     """Publish each endpoint's snapshot once per run date; an earlier
-    completed snapshot is kept.  Returns the published bronze rows."""
+    completed snapshot is kept.  ``snapshots`` (endpoint, run_date of the
+    winners) names the snapshots without another pass over the records.
+    Returns the published bronze rows."""
     table = bronze_table(spark, root)
-    table.write(records.withColumn("snapshot", snapshot_key()))
+    units = None
+    if snapshots is not None:
+        units = [r[0] for r in snapshots.select(snapshot_key()).distinct().collect()]
+    table.write(records.withColumn("snapshot", snapshot_key()), units=units)
     schema = StructType(BRONZE_INGEST_SCHEMA.fields + [StructField("snapshot", StringType())])
     return table.read(schema).select(*BRONZE_INGEST_COLUMNS)
 
@@ -83,7 +90,9 @@ def bronze_ingest_pages(spark: SparkSession, data_dir: str, out_root: str | None
     date, and publish its records as the dated bronze snapshot."""
     root = out_root or run_folder(spark, "bronze_ingest")
     pages, runs = api_pages(spark, data_dir), fetch_runs(spark, data_dir)
-    return write_bronze(spark, ingest_records(pages, runs), f"{root}/bronze")
+    facts = ingest_facts(pages)
+    win = materialize(winners(attempt_status(runs, chosen_pages(facts))))
+    return write_bronze(spark, ingest_records(pages, runs, facts, win), f"{root}/bronze", win)
 
 
 def page_validation(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

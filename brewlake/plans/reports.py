@@ -91,10 +91,12 @@ def gold_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
         return part(report).groupBy(R.DAY, *keys).agg(F.sum(R.COUNT).alias("_x"))
 
     def mismatches(name, left, right, keys):
-        a = left.withColumnRenamed("_x", "_a")
-        b = right.withColumnRenamed("_x", "_y")
-        cond = [a[R.DAY] == b[R.DAY]] + [a[k].eqNullSafe(b[k]) for k in keys]
-        j = a.join(b, cond, "full").select(F.coalesce(a[R.DAY], b[R.DAY]).alias(R.DAY), "_a", "_y")
+        a = left.select(F.col(R.DAY).alias("_ad"), *[F.col(k).alias(f"_a_{k}") for k in keys],
+                        F.col("_x").alias("_a"))
+        b = right.select(F.col(R.DAY).alias("_bd"), *[F.col(k).alias(f"_b_{k}") for k in keys],
+                         F.col("_x").alias("_y"))
+        cond = [F.col("_ad") == F.col("_bd")] + [F.col(f"_a_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+        j = a.join(b, cond, "full").select(F.coalesce("_ad", "_bd").alias(R.DAY), "_a", "_y")
         bad = j.groupBy(R.DAY).agg(F.count_if(~F.col("_a").eqNullSafe(F.col("_y"))).alias("actual"))
         return (bronze_rows.join(bad, R.DAY, "left")
                 .select(R.DAY, F.lit(name).alias("check_name"), F.lit(0).cast("long").alias("expected"),

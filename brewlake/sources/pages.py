@@ -21,19 +21,29 @@ GOOD_VERDICTS = ["ok", "empty"]
 RECORD_FIELDS = SOURCE_FIELDS + EXTRA_FIELDS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Parse work is CPU-bound; when the scan yields fewer partitions than
+    the cluster has cores (a few large files), spread the rows first.  On a
+    large input the scan is already split finely and nothing is added."""
+    sc = df.sparkSession.sparkContext
+    if df.rdd.getNumPartitions() < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism)
+    return df
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body; NULL when it is not valid JSON) and
     ``items`` (its elements when the body is a JSON array)."""
-    kind = F.expr("schema_of_variant(doc)")
     # The parser stops after the first complete value; a valid document
-    # must also end where that value ends.
-    last = F.expr("right(rtrim(translate(body, '\\t\\r\\n', '   ')), 1)")
-    complete = (F.when(kind.startswith("ARRAY"), last == "]")
-                .when(kind.startswith("OBJECT"), last == "}")
+    # must also end where that value ends.  Checked on the text, cheaply.
+    flat = F.expr("trim(translate(body, '\t\r\n', '   '))")
+    first, last = F.left(flat, F.lit(1)), F.right(flat, F.lit(1))
+    complete = (F.when(first == "[", last == "]")
+                .when(first == "{", last == "}")
                 .otherwise(F.lit(True)))
     return (pages
-            .withColumn("doc", F.expr("try_parse_json(body)"))
-            .withColumn("doc", F.when(F.col("body").isNotNull() & complete, F.col("doc")))
+            .withColumn("doc", F.when(F.col("body").isNotNull() & complete,
+                                      F.expr("try_parse_json(body)")))
             .withColumn("items", F.expr("try_variant_get(doc, '$', 'array<variant>')")))
 
 
@@ -41,8 +51,8 @@ def verdict() -> Column:
     """First rule that applies: no response, HTTP error, malformed JSON,
     not an array of objects, empty array, else ok.  Needs ``parse_pages``."""
     status = F.col("http_status")
-    all_objects = F.expr(
-        "forall(items, e -> try_variant_get(e, '$', 'map<string,variant>') IS NOT NULL)")
+    # Casting to an empty struct succeeds for objects only and copies nothing.
+    all_objects = F.expr("forall(items, e -> try_variant_get(e, '$', 'struct<>') IS NOT NULL)")
     return (F.when(status.isNull(), "no_response")
             .when((status < 200) | (status > 299), "http_error")
             .when(F.col("doc").isNull(), "malformed")

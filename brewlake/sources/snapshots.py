@@ -81,12 +81,16 @@ class DatedTable:
         return str(date) in self.committed()
 
     # -- writing -----------------------------------------------------------
-    def write(self, df: DataFrame, sort_within=None) -> dict:
+    def write(self, df: DataFrame, sort_within=None, units=None) -> dict:
         """Write every date of ``df``; returns {'run', 'written', 'skipped'}.
 
-        In 'once' mode dates already committed are filtered out before the
-        write (the check comes first, so no work is wasted on them)."""
-        dates = sorted(str(r[0]) for r in df.select(self.date_col).distinct().collect())
+        ``units`` lists the dates ``df`` holds when the caller knows them
+        cheaply; otherwise one distinct pass finds them.  In 'once' mode
+        dates already committed are filtered out before the write (the
+        check comes first, so no work is wasted on them)."""
+        if units is None:
+            units = [r[0] for r in df.select(self.date_col).distinct().collect()]
+        dates = sorted(str(u) for u in units)
         skipped = []
         if self.mode == "once":
             done = self.committed()
@@ -106,8 +110,13 @@ class DatedTable:
             staged = staged.repartitionByRange(self.date_col).sortWithinPartitions(
                 self.date_col, *sort_within)
         else:
-            # AQE rebalances: hot partitions are split, tiny ones merged.
-            staged = staged.hint("rebalance", *keys)
+            # Rebalance on the folder keys: each folder is written by one
+            # task unless it is hot, in which case AQE splits it over
+            # several.  The partition count is pinned to the session's
+            # shuffle partitions so that many small folders still spread
+            # over all cores instead of being coalesced into one task.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            staged = staged.hint("rebalance", n, *keys)
         (staged.write.format(self.fmt).options(**self.options)
          .partitionBy(*keys).save(f"{self.root}/run={run}"))
         for d in dates:
