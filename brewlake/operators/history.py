@@ -142,19 +142,22 @@ def current_rows(sn: DataFrame) -> DataFrame:
                 F.col("_r.landed_at").alias("_landed_at")))
 
 
-def merge_current(current: DataFrame | None, updates: DataFrame, latest_day) -> DataFrame:
-    """Upsert: ``current`` (a stored current table with ``_landed_at``) and
-    ``updates`` (rows from ``current_rows``) reduced per id: earliest
-    first_seen, content of the latest last_seen.  ``latest_day`` is the
-    latest ingest date of the whole table; ids not seen on it are flagged
-    gone (``is_current`` false)."""
+def merge_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Upsert: a stored current table and new rows from ``current_rows``
+    (both with ``_landed_at``) reduced per id: earliest first_seen, content
+    of the latest last_seen (then latest landing, then greatest content)."""
     both = updates if current is None else current.select(*updates.columns).unionByName(updates)
-    merged = (both.groupBy("id").agg(
+    return (both.groupBy("id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max(F.struct(F.col("last_seen"), F.col("_landed_at"), content().alias("c"))).alias("_r"))
         .select(*[F.col(f"_r.c.{f}").alias(f) for f in SOURCE_FIELDS],
                 "first_seen", F.col("_r.last_seen").alias("last_seen"),
                 F.col("_r._landed_at").alias("_landed_at")))
+
+
+def flag_current(merged: DataFrame, latest_day) -> DataFrame:
+    """``is_current``: the id was seen on the table's latest ingest date;
+    ids not seen on it are flagged gone."""
     return merged.withColumn("is_current", F.col("last_seen") == F.lit(latest_day))
 
 

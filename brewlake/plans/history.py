@@ -59,11 +59,9 @@ def upsert_current(spark: SparkSession, snapshot_rows: DataFrame, root: str) ->
     done = table.committed()
     current = table.read(CURRENT_SCHEMA).drop("version", "is_current") if done else None
     updates = H.current_rows(snapshot_rows)
-    latest = snapshot_rows.agg(F.max(DAY)).first()[0]
-    if current is not None:
-        stored_latest = current.agg(F.max("last_seen")).first()[0]
-        latest = max(d for d in (latest, stored_latest) if d is not None)
-    merged = H.merge_current(current, updates, latest)
+    merged = H.merge_current(current, updates)
+    latest = merged.agg(F.max("last_seen")).first()[0]
+    merged = H.flag_current(merged, latest)
     # One version folder: the table is replaced as a whole on every merge.
     table.write(merged.withColumn("version", F.lit("current")))
     return table.read(CURRENT_SCHEMA).select(*H.CURRENT_COLUMNS)

@@ -37,7 +37,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder, so a lost
-    executor never forces a long recomputation."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once and cut its lineage: it is written as a Parquet
+    table in the shared checkpoint folder and read back, so later jobs (and
+    retries after a lost executor) read the table instead of recomputing.
+    Used for small intermediate results that several jobs read."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/materialized/{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

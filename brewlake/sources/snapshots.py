@@ -133,7 +133,12 @@ class DatedTable:
             done = {d: r for d, r in done.items() if d in wanted}
         if not done:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/run={r}/{self.date_col}={d}" for d, r in sorted(done.items())]
+        # A committed date with no rows has a marker but no folder.
+        present = {r: set(list_names(self.spark, f"{self.root}/run={r}")) for r in set(done.values())}
+        paths = [f"{self.root}/run={r}/{self.date_col}={d}" for d, r in sorted(done.items())
+                 if f"{self.date_col}={d}" in present[r]]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
         read_schema = StructType(list(schema.fields) + [StructField("run", StringType())])
         df = (self.spark.read.format(self.fmt).options(**self.options)
               .option("basePath", self.root).schema(read_schema).load(paths))
