@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import uuid
 
@@ -45,3 +46,19 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/materialized/{new_run_id()}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, settings: dict):
+    """Set SQL settings for the duration of a block, then restore them."""
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from brewlake.session import new_run_id
+from brewlake.session import new_run_id, session_conf
 
 
 def _fs(spark: SparkSession, path: str):
@@ -112,13 +112,13 @@ class DatedTable:
         else:
             # Rebalance on the folder keys: each folder is written by one
             # task unless it is hot, in which case AQE splits it over
-            # several.  The partition count is pinned to the session's
-            # shuffle partitions so that many small folders still spread
-            # over all cores instead of being coalesced into one task.
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            staged = staged.hint("rebalance", n, *keys)
-        (staged.write.format(self.fmt).options(**self.options)
-         .partitionBy(*keys).save(f"{self.root}/run={run}"))
+            # several.  Coalescing is off for this write (below) so that
+            # many small folders spread over all shuffle partitions instead
+            # of being merged into a few tasks that create every file.
+            staged = staged.hint("rebalance", *keys)
+        with session_conf(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            (staged.write.format(self.fmt).options(**self.options)
+             .partitionBy(*keys).save(f"{self.root}/run={run}"))
         for d in dates:
             touch(self.spark, f"{self.root}/_commits/{d}/{run}")
         return {"run": run, "written": dates, "skipped": skipped}
