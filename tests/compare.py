@@ -45,11 +45,25 @@ def normalise(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same(spark_df, data_dir: str, sql: str):
+def _as_number(v):
+    try:
+        return round(float(v), 9)
+    except (TypeError, ValueError):
+        return v
+
+
+def assert_same(spark_df, data_dir: str, sql: str, numeric_text=()):
+    """Same columns and the same multiset of rows.  Columns in
+    ``numeric_text`` hold text whose number spelling may differ; they are
+    compared as numbers where they parse as one."""
     cols, expected = duckdb_rows(data_dir, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = normalise([tuple(r) for r in spark_df.collect()])
-    want = normalise(expected)
+    idx = [cols.index(c) for c in numeric_text]
+
+    def fix(rows):
+        return [tuple(_as_number(v) if i in idx else v for i, v in enumerate(r)) for r in rows]
+    got = normalise(fix([tuple(r) for r in spark_df.collect()]))
+    want = normalise(fix(expected))
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
         assert a == b, (a, b)
