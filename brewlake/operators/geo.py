@@ -24,12 +24,13 @@ from brewlake.session import materialize
 EARTH_RADIUS_KM = 6371.0088
 
 # Cell widths, in chord units of the unit sphere: 2**-26 (about 10 cm)
-# up to 4 (one cell holds the whole sphere), a factor 4 per step.
-LEVELS = list(range(26, -3, -2))
+# up to 4 (one cell holds the whole sphere), doubling per level.
+LEVELS = list(range(26, -3, -1))
+COARSEST = LEVELS[-1]
 
+# The 27 cells of a 3x3x3 block around a cell.
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
-
 def unit_vector(lat: Column, lon: Column):
     la, lo = F.radians(lat), F.radians(lon)
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
@@ -50,43 +51,78 @@ def locations(points: DataFrame) -> DataFrame:
     return loc.withColumn("x", x).withColumn("y", y).withColumn("z", z)
 
 
-def _cell(level: int, prefix: str = "") -> Column:
-    w = 2.0 ** -level
-    return F.array(*[F.floor(F.col(f"{prefix}{c}") / F.lit(w)).cast("long") for c in "xyz"])
+def _width(level: Column) -> Column:
+    return F.pow(F.lit(2.0), -level.cast("double"))
+
+
+def _cell_at(level: Column, prefix: str = "", offset=(0, 0, 0)) -> Column:
+    w = _width(level)
+    return F.array(*[F.floor(F.col(f"{prefix}{c}") / w).cast("long") + F.lit(offset[k])
+                     for k, c in enumerate("xyz")])
+
+
+def _all_levels(df: DataFrame, prefix: str = "") -> DataFrame:
+    """Every row once per level, with its cell at that level."""
+    return (df.withColumn("level", F.explode(F.array(*[F.lit(v) for v in LEVELS])))
+            .withColumn("cell", _cell_at(F.col("level"), prefix)))
 
 
 def nearest_locations(loc: DataFrame) -> DataFrame:
-    """For every location, the nearest other location: (lat, lon,
-    nb_lat, nb_lon, nb_id, distance_km), nb_id being that location's
-    smallest id; equal distances pick the smaller id."""
-    cand = loc.select(F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),
-                      F.col("min_id").alias("c_id"), F.col("x").alias("c_x"),
-                      F.col("y").alias("c_y"), F.col("z").alias("c_z"))
-    todo = loc.select("lat", "lon", "x", "y", "z")
+    """For every location, the nearest other location's smallest id and the
+    distance: (lat, lon, nb_id, distance_km); equal distances pick the
+    smaller id.
+
+    Each location starts one level finer than the finest level at which its
+    own cell holds another location (found with one aggregation over all
+    levels), and moves one level coarser per round until the best candidate
+    of its 27-cell block lies within the cell width."""
+    cand = materialize(_all_levels(
+        loc.select(F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),
+                   F.col("min_id").alias("c_id"), F.col("x").alias("c_x"),
+                   F.col("y").alias("c_y"), F.col("z").alias("c_z")), "c_"))
+    occupied = cand.groupBy("level", "cell").agg(F.count(F.lit(1)).alias("_n"))
+    shared = (cand.join(occupied.where(F.col("_n") >= 2), ["level", "cell"])
+              .groupBy(F.col("c_lat").alias("lat"), F.col("c_lon").alias("lon"))
+              .agg(F.max("level").alias("_own")))
+    # A location alone in its cell at every level starts at the coarsest,
+    # whose 27-cell block covers the whole sphere.
+    start = (F.when(F.col("_own").isNull(), F.lit(COARSEST))
+             .otherwise(F.least(F.col("_own") + 1, F.lit(LEVELS[0]))))
+    todo = materialize(loc.select("lat", "lon", "x", "y", "z").join(shared, ["lat", "lon"], "left")
+                       .withColumn("level", start).drop("_own"))
     found = []
-    for i, level in enumerate(LEVELS):
-        last = i == len(LEVELS) - 1
-        w = 2.0 ** -level
+    while todo.limit(1).count() > 0:
         probe = todo.select("*", F.explode(F.array(*[
-            F.array(*[F.floor(F.col(c) / F.lit(w)).cast("long") + F.lit(o[k])
-                      for k, c in enumerate("xyz")]) for o in _OFFSETS])).alias("_cell"))
-        cells = cand.withColumn("_cell", _cell(level, "c_"))
-        pairs = (probe.join(cells, "_cell")
+            _cell_at(F.col("level"), "", o) for o in _OFFSETS])).alias("cell"))
+        pairs = (probe.join(cand, ["level", "cell"])
                  .where(~((F.col("c_lat") == F.col("lat")) & (F.col("c_lon") == F.col("lon")))))
         chord = F.sqrt(F.pow(F.col("x") - F.col("c_x"), 2) + F.pow(F.col("y") - F.col("c_y"), 2)
                        + F.pow(F.col("z") - F.col("c_z"), 2))
         dist = haversine_km(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon"), EARTH_RADIUS_KM)
         best = (pairs.withColumn("_chord", chord).withColumn("_d", dist)
-                .groupBy("lat", "lon").agg(F.min(F.struct("_d", "c_id", "_chord", "c_lat", "c_lon")).alias("b")))
-        ok = best if last else best.where(F.col("b._chord") <= F.lit(w))
-        done = materialize(ok.select("lat", "lon", F.col("b.c_id").alias("nb_id"),
-                                     F.col("b._d").alias("distance_km")))
+                .groupBy("lat", "lon", "level")
+                .agg(F.min(F.struct("_d", "c_id", "_chord")).alias("b")))
+        done = materialize(
+            best.where((F.col("b._chord") <= _width(F.col("level"))) | (F.col("level") == COARSEST))
+            .select("lat", "lon", F.col("b.c_id").alias("nb_id"), F.col("b._d").alias("distance_km")))
         found.append(done)
-        if last:
-            break
-        todo = materialize(todo.join(done.select("lat", "lon"), ["lat", "lon"], "left_anti"))
-        if todo.limit(1).count() == 0:
-            break
+        # An unresolved location with a best candidate at chord c jumps to
+        # the level whose cells are at least c wide: its block there holds
+        # every location within c, so the next round resolves it.  One
+        # without any candidate moves one level coarser.
+        jump = F.floor(-F.log2(F.col("b._chord"))).cast("int")
+        hint = best.select("lat", "lon", jump.alias("_jump"))
+        todo = materialize(todo.join(done.select("lat", "lon"), ["lat", "lon"], "left_anti")
+                           .where(F.col("level") > COARSEST)
+                           .join(hint.drop("level") if "level" in hint.columns else hint,
+                                 ["lat", "lon"], "left")
+                           .withColumn("level", F.greatest(
+                               F.lit(COARSEST),
+                               F.least(F.col("level") - 1, F.coalesce("_jump", F.col("level") - 1))))
+                           .drop("_jump"))
+    if not found:
+        return loc.sparkSession.createDataFrame(
+            [], "lat double, lon double, nb_id string, distance_km double")
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
