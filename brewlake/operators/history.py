@@ -37,31 +37,39 @@ def neighbours(days: DataFrame) -> DataFrame:
             .withColumn("_next", F.lead(DAY).over(w)))
 
 
-def _pair_with_previous(rows: DataFrame, days: DataFrame, cols: list[str]):
-    """Rows of each day keyed to the day they are compared on: the current
-    side as is (first day excluded) and the previous side moved to the next
-    day (last day excluded)."""
+def stack_with_previous(rows: DataFrame, days: DataFrame, cols: list[str]) -> DataFrame:
+    """Each row once for its own day (side 'n', when that day has a
+    previous day) and once for the next day (side 'o', when there is one),
+    keyed by the compared day ``_d``.  Comparing a day with the previous one
+    then needs one aggregation per key instead of a self-join, so the
+    table is scanned once."""
     nb = F.broadcast(neighbours(days))
     tagged = rows.join(nb, DAY)
-    cur = tagged.where(F.col("_prev").isNotNull()).select(F.col(DAY).alias("_d"), *cols)
-    prev = tagged.where(F.col("_next").isNotNull()).select(F.col("_next").alias("_d"), *cols)
-    return cur, prev
+    sides = F.array(
+        F.when(F.col("_prev").isNotNull(), F.struct(F.col(DAY).alias("_d"), F.lit("n").alias("_side"))),
+        F.when(F.col("_next").isNotNull(), F.struct(F.col("_next").alias("_d"), F.lit("o").alias("_side"))))
+    return (tagged.select(*cols, F.explode(sides).alias("_s")).where(F.col("_s").isNotNull())
+            .select("_s._d", "_s._side", *cols))
 
 
 def content_set_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Compare, per ``keys`` + id, the set of distinct contents on two sides.
-
-    Both sides have columns keys + ['id', '_content'].  Sets are compared
-    exactly by a full outer join on (keys, id, content); no side is
-    collected per id.  Returns keys + ['id', 'change'] with change in
-    'added', 'removed', 'changed', 'same'."""
-    o = old.select(*keys, "id", "_content").distinct().withColumn("_o", F.lit(True))
-    n = new.select(*keys, "id", "_content").distinct().withColumn("_n", F.lit(True))
-    j = o.join(n, [*keys, "id", "_content"], "full")
-    per = j.groupBy(*keys, "id").agg(
-        F.bool_or(F.col("_o").isNotNull()).alias("_has_o"),
-        F.bool_or(F.col("_n").isNotNull()).alias("_has_n"),
-        F.bool_and(F.col("_o").isNotNull() & F.col("_n").isNotNull()).alias("_all"))
+    """Compare, per ``keys`` + id, the set of distinct contents on two sides
+    (both with columns keys + ['id', '_content'])."""
+    stacked = (old.select(*keys, "id", "_content").withColumn("_side", F.lit("o"))
+               .unionByName(new.select(*keys, "id", "_content").withColumn("_side", F.lit("n"))))
+    return compare_stacked(stacked, keys)
+
+
+def compare_stacked(stacked: DataFrame, keys: list[str]) -> DataFrame:
+    """Sets of distinct contents per keys + id, from rows tagged with a
+    ``_side`` ('o' old, 'n' new): two aggregations, no collected sets, and
+    repeated rows collapse map-side.  Returns keys + ['id', 'change'] with
+    change in 'added', 'removed', 'changed', 'same'."""
+    per_content = stacked.groupBy(*keys, "id", "_content").agg(
+        F.bool_or(F.col("_side") == "o").alias("_o"), F.bool_or(F.col("_side") == "n").alias("_n"))
+    per = per_content.groupBy(*keys, "id").agg(
+        F.bool_or("_o").alias("_has_o"), F.bool_or("_n").alias("_has_n"),
+        F.bool_and(F.col("_o") & F.col("_n")).alias("_all"))
     change = (F.when(~F.col("_has_o"), "added").when(~F.col("_has_n"), "removed")
               .when(~F.col("_all"), "changed").otherwise("same"))
     return per.select(*keys, "id", change.alias("change"))
@@ -71,8 +79,7 @@ def snapshot_diff(sn: DataFrame) -> DataFrame:
     """Ids added, removed or changed (set of distinct contents differs)
     between each day and the previous day present."""
     rows = sn.select(DAY, "id", content().alias("_content"))
-    cur, prev = _pair_with_previous(rows, sn.select(DAY), ["id", "_content"])
-    out = content_set_changes(prev, cur, ["_d"])
+    out = compare_stacked(stack_with_previous(rows, sn.select(DAY), ["id", "_content"]), ["_d"])
     return (out.where(F.col("change") != "same")
             .select(F.col("_d").alias(DAY), "id", "change"))
 
@@ -83,18 +90,15 @@ def openings_closings(sn: DataFrame) -> DataFrame:
     previous day) compared with the previous day present."""
     best = dedup_by_id(sn).select(DAY, "id", blank_as_null("country").alias("country"),
                                   blank_as_null("state").alias("state"))
-    cur, prev = _pair_with_previous(best, sn.select(DAY), ["id", "country", "state"])
-    cur = cur.withColumn("_c_here", F.lit(True))
-    prev = prev.select("_d", "id", F.col("country").alias("_pc"), F.col("state").alias("_ps"),
-                       F.lit(True).alias("_p_here"))
-    j = prev.join(cur, ["_d", "id"], "full")
-    kind = (F.when(F.col("_p_here").isNotNull() & F.col("_c_here").isNull(), "removed")
-            .when(F.col("_p_here").isNull() & F.col("_c_here").isNotNull(), "added"))
-    placed = (j.withColumn("_kind", kind).where(F.col("_kind").isNotNull())
-              .select("_d", "_kind",
-                      F.when(F.col("_kind") == "added", F.col("country")).otherwise(F.col("_pc")).alias("pais"),
-                      F.when(F.col("_kind") == "added", F.col("state")).otherwise(F.col("_ps")).alias("estado")))
-    return (placed.groupBy("_d", "pais", "estado")
+    stacked = stack_with_previous(best, sn.select(DAY), ["id", "country", "state"])
+    place = F.struct("country", "state")
+    per = stacked.groupBy("_d", "id").agg(
+        F.max(F.when(F.col("_side") == "n", place)).alias("_n"),
+        F.max(F.when(F.col("_side") == "o", place)).alias("_o"))
+    kind = (F.when(F.col("_o").isNull(), "added").when(F.col("_n").isNull(), "removed"))
+    placed = (per.withColumn("_kind", kind).where(F.col("_kind").isNotNull())
+              .withColumn("_p", F.when(F.col("_kind") == "added", F.col("_n")).otherwise(F.col("_o"))))
+    return (placed.groupBy("_d", F.col("_p.country").alias("pais"), F.col("_p.state").alias("estado"))
             .agg(F.count_if(F.col("_kind") == "added").alias("added"),
                  F.count_if(F.col("_kind") == "removed").alias("removed"))
             .select(F.col("_d").alias(DAY), "pais", "estado", "added", "removed"))
@@ -103,16 +107,18 @@ def openings_closings(sn: DataFrame) -> DataFrame:
 def changed_attributes(sn: DataFrame) -> DataFrame:
     """Per day and non-id field: ids present on the day and the previous day
     whose chosen value differs (NULL vs value is a change)."""
-    best = dedup_by_id(sn).select(DAY, "id", *NON_ID_FIELDS)
-    cur, prev = _pair_with_previous(best, sn.select(DAY), ["id", *NON_ID_FIELDS])
-    prev = prev.select("_d", "id", *[F.col(f).alias(f"_p_{f}") for f in NON_ID_FIELDS])
-    j = cur.join(prev, ["_d", "id"])
-    sums = j.groupBy("_d").agg(*[
-        F.count_if(~F.col(f).eqNullSafe(F.col(f"_p_{f}"))).alias(f) for f in NON_ID_FIELDS])
-    stacked = sums.select("_d", F.explode(F.array(*[
+    best = dedup_by_id(sn).select(DAY, "id", F.struct(*NON_ID_FIELDS).alias("_v"))
+    stacked = stack_with_previous(best, sn.select(DAY), ["id", "_v"])
+    per = (stacked.groupBy("_d", "id").agg(
+        F.max(F.when(F.col("_side") == "n", F.col("_v"))).alias("_n"),
+        F.max(F.when(F.col("_side") == "o", F.col("_v"))).alias("_o"))
+        .where(F.col("_n").isNotNull() & F.col("_o").isNotNull()))
+    sums = per.groupBy("_d").agg(*[
+        F.count_if(~F.col(f"_n.{f}").eqNullSafe(F.col(f"_o.{f}"))).alias(f) for f in NON_ID_FIELDS])
+    stacked_sums = sums.select("_d", F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).alias("changed_ids")) for f in NON_ID_FIELDS
     ])).alias("_s"))
-    return (stacked.select(F.col("_d").alias(DAY), "_s.field", "_s.changed_ids")
+    return (stacked_sums.select(F.col("_d").alias(DAY), "_s.field", "_s.changed_ids")
             .where(F.col("changed_ids") > 0))
 
 

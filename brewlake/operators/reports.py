@@ -6,8 +6,8 @@ country, state or city is read as NULL, and NULL keys form their own group.
 
 Counts are grouped aggregations (partial aggregation before the shuffle, so
 a hot key costs one row per map task).  A share divides by the day's total,
-which is a one-row-per-day table joined back by broadcast: its size is
-bounded by the number of calendar days, not by the data.
+a window sum over the day's aggregated groups, so each report scans its
+input once.
 """
 
 from __future__ import annotations
@@ -39,16 +39,12 @@ def count_by(df: DataFrame, keys: list[str], per: str = DAY, name: str = COUNT)
     return df.groupBy(per, *keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def day_totals(counts: DataFrame, per: str = DAY, measure: str = COUNT) -> DataFrame:
-    """One row per day: the sum of the group counts."""
-    return counts.groupBy(per).agg(F.sum(measure).alias("_total"))
-
-
 def with_share(counts: DataFrame, share: str, per: str = DAY, measure: str = COUNT) -> DataFrame:
     """Add ``share`` = count / day total * 100 (division first, unrounded).
-    The totals table has one row per day, so it is broadcast."""
-    totals = F.broadcast(day_totals(counts, per, measure))
-    return counts.join(totals, per).withColumn(share, pct(F.col(measure), F.col("_total"))).drop("_total")
+    The total is a window sum over the aggregated groups of the day, so the
+    input is scanned once; a window partition holds one day's groups."""
+    total = F.sum(measure).over(Window.partitionBy(per))
+    return counts.withColumn(share, pct(F.col(measure), total))
 
 
 def nulls_last(cols) -> list[Column]:
@@ -123,12 +119,12 @@ def all_reports(sn: DataFrame) -> DataFrame:
                    for i, k in enumerate(ONE_SCAN_KEYS) if k not in r.keys)
         report = F.when(F.col("_gid") == bits, F.lit(r.name)).otherwise(report)
     tagged = agg.withColumn("report", report)
-    # Every report covers every row, so each report's total is the day's total.
-    totals = F.broadcast(tagged.where(F.col("report") == GOLD_BY_TYPE.name)
-                         .groupBy(DAY).agg(F.sum(COUNT).alias("_total")))
-    share = F.when(F.col("report") != GOLD_BY_STATE_TYPE.name, pct(F.col(COUNT), F.col("_total")))
-    return (tagged.join(totals, DAY).withColumn("share_pct", share)
-            .select(*ONE_SCAN_COLUMNS))
+    # The day's total is summed over each report's own groups by a window
+    # on the aggregated rows, so the table is still scanned once; a window
+    # partition holds one report's groups of one day, never raw rows.
+    total = F.sum(COUNT).over(Window.partitionBy("report", DAY))
+    share = F.when(F.col("report") != GOLD_BY_STATE_TYPE.name, pct(F.col(COUNT), total))
+    return tagged.withColumn("share_pct", share).select(*ONE_SCAN_COLUMNS)
 
 
 def report_from_all(all_df: DataFrame, report: GoldReport) -> DataFrame:
