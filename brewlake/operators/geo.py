@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from brewlake.functions.columns import haversine_km
 
-__all__ = ["haversine_km"]
 from brewlake.session import materialize
 
 EARTH_RADIUS_KM = 6371.0088
@@ -35,7 +34,6 @@ def unit_vector(lat: Column, lon: Column):
     la, lo = F.radians(lat), F.radians(lon)
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
 
-
 def locations(points: DataFrame) -> DataFrame:
     """Distinct locations (lat, lon as doubles) with their number of ids and
     their two smallest ids (the only ids ever given as an answer), plus the
@@ -50,23 +48,19 @@ def locations(points: DataFrame) -> DataFrame:
     x, y, z = unit_vector(F.col("lat"), F.col("lon"))
     return loc.withColumn("x", x).withColumn("y", y).withColumn("z", z)
 
-
 def _width(level: Column) -> Column:
     return F.pow(F.lit(2.0), -level.cast("double"))
 
-
 def _cell_at(level: Column, prefix: str = "", offset=(0, 0, 0)) -> Column:
     w = _width(level)
     return F.array(*[F.floor(F.col(f"{prefix}{c}") / w).cast("long") + F.lit(offset[k])
                      for k, c in enumerate("xyz")])
 
-
 def _all_levels(df: DataFrame, prefix: str = "") -> DataFrame:
     """Every row once per level, with its cell at that level."""
     return (df.withColumn("level", F.explode(F.array(*[F.lit(v) for v in LEVELS])))
             .withColumn("cell", _cell_at(F.col("level"), prefix)))
 
-
 def nearest_locations(loc: DataFrame) -> DataFrame:
     """For every location, the nearest other location's smallest id and the
     distance: (lat, lon, nb_id, distance_km); equal distances pick the
@@ -128,7 +122,6 @@ def nearest_locations(loc: DataFrame) -> DataFrame:
         out = out.unionByName(f)
     return out
 
-
 def nearest_ids(points: DataFrame) -> DataFrame:
     """(id, nearest_id, distance_km) for points (id, lat, lon).  Ids sharing
     a location are each other's nearest at distance 0."""
