@@ -30,18 +30,23 @@ def gold_table(spark: SparkSession, root: str, report: R.GoldReport) -> DatedTab
     return DatedTable(spark, f"{root}/{report.name}", R.DAY, mode="replace")
 
 
-def publish_report(spark: SparkSession, df: DataFrame, report: R.GoldReport, root: str) -> DataFrame:
+def publish_report(spark: SparkSession, df: DataFrame, report: R.GoldReport, root: str,
+                   days: list | None = None) -> DataFrame:
     """Write each day's report sorted in the report's order, replacing the
-    day's previous table; returns the published rows in that order."""
+    day's previous table; returns the published rows in that order.
+    ``days`` names the days the report holds when known cheaply (otherwise
+    one pass over the report finds them)."""
     table = gold_table(spark, root, report)
-    table.write(df.select(*report.columns), sort_within=report.order())
+    table.write(df.select(*report.columns), sort_within=report.order(), units=days)
     return R.sort_report(table.read(report_schema(report)), report)
 
 
 def _gold(spark, data_dir, report, out_root):
     sn = _snapshots(spark, data_dir, report.keys)
     root = out_root or run_folder(spark, report.name)
-    return publish_report(spark, R.gold_report(sn, report), report, f"{root}/gold")
+    # The days come from a one-column scan, not from a second aggregation.
+    days = [r[0] for r in bronze_records(spark, data_dir, ["ingest_date"]).distinct().collect()]
+    return publish_report(spark, R.gold_report(sn, report), report, f"{root}/gold", days)
 
 
 def gold_by_type(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
