@@ -171,7 +171,7 @@ def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     duration.alias("duration_seconds")))
 
 
-def attempt_decisions(spark: SparkSession, data_dir: str):
+def _attempt_decisions(spark: SparkSession, data_dir: str):
     facts = ingest_facts(api_pages(spark, data_dir))
     runs = fetch_runs(spark, data_dir)
     status = attempt_status(runs, chosen_pages(facts))
@@ -182,7 +182,7 @@ def ingest_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFram
     """Per endpoint and run date: the attempt whose data becomes bronze
     (NULL when none is usable), its record count and the attempts made.
     The logged outcome is ignored; only the pages decide."""
-    _, runs, _, win = attempt_decisions(spark, data_dir)
+    _, runs, _, win = _attempt_decisions(spark, data_dir)
     pairs = runs.groupBy("endpoint", "run_date").agg(F.count("*").alias("attempts"))
     return (pairs.join(win, ["endpoint", "run_date"], "left")
             .select("endpoint", "run_date", "fetch_id", "attempt",
@@ -193,7 +193,7 @@ def ingest_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFram
 def endpoint_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per endpoint: run dates, attempts, unusable attempts, retries, run
     dates left without a snapshot, and attempts logged 'success' yet unusable."""
-    _, runs, status, win = attempt_decisions(spark, data_dir)
+    _, runs, status, win = _attempt_decisions(spark, data_dir)
     per = status.groupBy("endpoint").agg(
         F.count_distinct("run_date").alias("run_dates"),
         F.count("*").alias("attempts"),
