@@ -1,7 +1,10 @@
 """Run a job from the command line, for example with spark-submit:
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared/ckpt \\
-        -m brewlake gold_by_state_type /data/feed --output /lake/reports/by_state_type
+        --py-files brewlake.zip brewlake/__main__.py gold_by_state_type /data/feed \\
+        --output /lake/reports/by_state_type
+
+or, with PySpark installed locally, ``python -m brewlake gold_by_state_type /data/feed``.
 
 The job reads its input tables from the data folder; its result is written
 as Parquet to ``--output`` (or shown when no output is given).
