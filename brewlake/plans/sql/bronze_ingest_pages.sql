@@ -30,7 +30,7 @@ present AS (
   GROUP BY fetch_id),
 per_attempt AS (
   SELECT r.fetch_id, count(DISTINCT c.page_no) FILTER (WHERE c.page_no BETWEEN 1 AND r.pages_requested) AS in_range,
-         count(c.page_no) AS good_pages, coalesce(sum(c.n), 0) AS records
+         count(c.page_no) AS good_pages, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS records
   FROM fetch_runs r LEFT JOIN chosen c USING (fetch_id)
   GROUP BY r.fetch_id),
 status AS (
