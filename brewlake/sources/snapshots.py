@@ -77,6 +77,17 @@ class DatedTable:
                 out[d] = runs[0] if self.mode == "once" else runs[-1]
         return out
 
+    def unreferenced_runs(self) -> list[str]:
+        """Run folders no date serves: runs that crashed before publishing
+        and runs replaced by later ones.  Listed for a retention job to
+        remove; this class never deletes anything."""
+        served = set(self.committed().values())
+        marked = {r for d in list_names(self.spark, f"{self.root}/_commits")
+                  for r in list_names(self.spark, f"{self.root}/_commits/{d}")}
+        keep = served | (marked if self.mode == "once" else set())
+        runs = [n[len("run="):] for n in list_names(self.spark, self.root) if n.startswith("run=")]
+        return [f"{self.root}/run={r}" for r in runs if r not in keep]
+
     def is_complete(self, date) -> bool:
         return str(date) in self.committed()
 

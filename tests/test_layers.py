@@ -65,6 +65,7 @@ def test_output_without_marker_is_rebuilt_not_read(spark):
     assert sorted((r.id, r.city) for r in out.collect()) == [
         ("id1", "Austin"), ("id2", "Austin"), ("id3", "Austin")]
     assert silver_table(spark, root).committed().keys() == {"2026-09-01", "2026-09-02"}
+    assert silver_table(spark, root).unreferenced_runs() == [f"{root}/run=00000000T0-dead"]
 
 
 def test_replace_mode_serves_the_latest_run(spark):
@@ -75,3 +76,4 @@ def test_replace_mode_serves_the_latest_run(spark):
     table.write(spark.createDataFrame([(D1, 10)], schema))
     got = sorted((str(r.d), r.v) for r in table.read(spark.createDataFrame([], schema).schema).collect())
     assert got == [("2026-09-01", 10), ("2026-09-02", 2)]
+    assert table.unreferenced_runs() == []
