@@ -117,3 +117,24 @@ def test_empty_snapshot_gives_empty_reports(spark):
     empty = spark.createDataFrame([], "dt_ingestao date, country string, state string, city string, "
                                       "brewery_type string")
     assert R.all_reports(empty).count() == 0
+
+
+def test_f1_over_three_pages_gives_the_same_gold(spark):
+    recs = f1_records()
+    t = dt.datetime.combine(DAY, T0.time())
+    pages = spark.createDataFrame(
+        [(i + 1, 1, DAY, i + 1, f"http://feed.test/p{i + 1}", 200, t + dt.timedelta(seconds=i),
+          json.dumps(chunk)) for i, chunk in enumerate([recs[:4], recs[4:7], recs[7:]])],
+        "page_id long, fetch_id long, run_date date, page_no int, url string, http_status int, "
+        "fetched_at timestamp, body string")
+    runs = spark.createDataFrame([(1, DAY, 1, t, t, "http://feed.test", 4, 3, "success")],
+                                 "fetch_id long, run_date date, attempt int, started_at timestamp, "
+                                 "ended_at timestamp, endpoint string, per_page int, pages_requested int, "
+                                 "outcome string")
+    lake = run_folder(spark, "t_golden3") + "/lake"
+    refresh(spark, pages, runs, lake)
+    assert gold_rows(spark, lake, R.GOLD_BY_STATE) == [
+        ("United States", "Texas", 4, 40.0), ("United States", "Oregon", 3, 30.0),
+        ("Brazil", "São Paulo", 1, 10.0), ("Ireland", "Laois", 1, 10.0), ("United States", "Maine", 1, 10.0)]
+    assert [r[:2] for r in gold_rows(spark, lake, R.GOLD_BY_TYPE)] == [
+        ("micro", 6), ("brewpub", 2), ("closed", 1), ("large", 1)]
