@@ -102,8 +102,8 @@ def page_validation(spark: SparkSession, data_dir: str, out_root: str | None = N
     Bodies are parsed once into a small verdict table; the quarantine write
     joins the (few) bad page ids back to the raw responses."""
     verdicts = materialize(
-        P.classify_pages(api_pages(spark, data_dir, ["page_id", "fetch_id", "run_date", "page_no",
-                                                     "http_status", "body"]))
+        P.classify_pages(P.spread(api_pages(spark, data_dir, ["page_id", "fetch_id", "run_date",
+                                                              "page_no", "http_status", "body"])))
         .select("page_id", "fetch_id", "run_date", "page_no", "verdict", "records"))
     bad = materialize(verdicts.where(~F.col("verdict").isin(*P.GOOD_VERDICTS))
                       .select("page_id", "verdict"))
@@ -115,17 +115,20 @@ def page_validation(spark: SparkSession, data_dir: str, out_root: str | None = N
 
 def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every 'ok' page in any attempt, all fields as text."""
-    classified = P.classify_pages(api_pages(spark, data_dir, ["page_id", "http_status", "body"]))
-    return P.records(classified.where(F.col("verdict") == "ok"), ["page_id"])
+    parsed = P.parse_pages(P.spread(api_pages(spark, data_dir, ["page_id", "http_status", "body"])))
+    return P.records(parsed, ["page_id"], P.ok_items())
 
 
 def required_keys_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch attempt, the source keys that occur in none of its 'ok'
     pages' records (a key holding only nulls counts as present)."""
-    facts = page_facts(api_pages(spark, data_dir))
-    per = (facts.where(F.col("verdict") == "ok").groupBy("fetch_id").agg(
-        F.sum("records").cast("long").alias("records"),
-        *[F.bool_or(F.col(f"keys.{k}")).alias(f"_has_{k}") for k in SOURCE_FIELDS]))
+    facts = page_facts(P.spread(api_pages(spark, data_dir)))
+    ok = F.col("verdict") == "ok"
+    # Conditional aggregates instead of a filter, so the parse is not
+    # repeated under a pushed-down predicate.
+    per = facts.groupBy("fetch_id").agg(
+        F.sum(F.when(ok, F.col("records"))).cast("long").alias("records"),
+        *[F.bool_or(F.when(ok, F.col(f"keys.{k}"))).alias(f"_has_{k}") for k in SOURCE_FIELDS])
     runs = fetch_runs(spark, data_dir, ["fetch_id"])
     out = (runs.join(per, "fetch_id", "left")
            .withColumn("records", F.coalesce("records", F.lit(0)).cast("long"))
@@ -147,9 +150,8 @@ def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date, key name and JSON type: how many records of 'ok' pages
     hold that key with that type.  New keys and type switches show up as
     new rows."""
-    classified = P.classify_pages(api_pages(spark, data_dir, ["run_date", "http_status", "body"]))
-    items = (classified.where(F.col("verdict") == "ok")
-             .select("run_date", F.explode("items").alias("item")))
+    parsed = P.parse_pages(P.spread(api_pages(spark, data_dir, ["run_date", "http_status", "body"])))
+    items = parsed.select("run_date", F.explode(P.ok_items()).alias("item"))
     fields = items.select("run_date", F.explode(F.expr("variant_get(item, '$', 'map<string,variant>')"))
                           .alias("key_name", "value"))
     return (fields.groupBy("run_date", "key_name", P.json_type(F.col("value")).alias("json_type"))

@@ -33,7 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body; NULL when it is not valid JSON) and
-    ``items`` (its elements when the body is a JSON array)."""
+    ``items`` (its elements when the body is a JSON array).
+
+    Each is produced by a one-row ``inline`` generator, which makes it a
+    plain column that later operators read.  Computed in a projection, the
+    parse would be copied into every filter Spark pushes down or infers
+    (such as the non-empty check in front of an ``explode``), parsing each
+    body more than once."""
     # The parser stops after the first complete value; a valid document
     # must also end where that value ends.  Checked on the text, cheaply.
     flat = F.expr("trim(translate(body, '\t\r\n', '   '))")
@@ -41,10 +47,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     complete = (F.when(first == "[", last == "]")
                 .when(first == "{", last == "}")
                 .otherwise(F.lit(True)))
-    return (pages
-            .withColumn("doc", F.when(F.col("body").isNotNull() & complete,
-                                      F.expr("try_parse_json(body)")))
-            .withColumn("items", F.expr("try_variant_get(doc, '$', 'array<variant>')")))
+    doc = F.when(F.col("body").isNotNull() & complete, F.expr("try_parse_json(body)"))
+    items = F.expr("try_variant_get(doc, '$', 'array<variant>')")
+    with_doc = pages.select("*", F.inline(F.array(F.struct(doc.alias("doc")))))
+    return with_doc.select("*", F.inline(F.array(F.struct(items.alias("items")))))
 
 
 def verdict() -> Column:
@@ -79,14 +85,24 @@ def key_presence(keys=SOURCE_FIELDS) -> Column:
         for k in keys])
 
 
-def records(parsed: DataFrame, keep: list[str]) -> DataFrame:
+def ok_items() -> Column:
+    """The elements of 'ok' pages, NULL for any other page.  Selecting
+    pages this way, inside the projection, keeps the parse in one place: a
+    filter on the verdict would be pushed below the projection and repeat
+    the parse for every reference."""
+    return F.when(verdict() == "ok", F.col("items"))
+
+
+def records(parsed: DataFrame, keep: list[str], items: Column | None = None) -> DataFrame:
     """One row per array element: ``item_no`` (0-based) and the 16 source
     keys plus ``checked_on`` as text.  Strings are kept exactly; numbers
     become their decimal text; a missing key or JSON null gives NULL.
+    ``items`` picks the arrays to explode (default: every array).
 
     ``variant_get`` (not the ``try_`` form) fails the job rather than
     produce an all-NULL row if an element cannot be read as text."""
-    exploded = parsed.select(*keep, F.posexplode("items").alias("item_no", "item"))
+    source = F.col("items") if items is None else items
+    exploded = parsed.select(*keep, F.posexplode(source).alias("item_no", "item"))
     return exploded.select(
         *keep, F.col("item_no").cast("int").alias("item_no"),
         *[F.expr(f"variant_get(item, '$.{k}', 'string')").alias(k) for k in RECORD_FIELDS])
