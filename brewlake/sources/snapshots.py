@@ -151,6 +151,12 @@ class DatedTable:
         if not paths:
             return self.spark.createDataFrame([], schema)
         read_schema = StructType(list(schema.fields) + [StructField("run", StringType())])
-        df = (self.spark.read.format(self.fmt).options(**self.options)
-              .option("basePath", self.root).schema(read_schema).load(paths))
+        # Folders partitioned below the date hold deep trees (one folder per
+        # city for silver); list them with a distributed job rather than
+        # one by one on the driver.
+        listing = ({"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}
+                   if self.partition_by else {})
+        with session_conf(self.spark, listing):
+            df = (self.spark.read.format(self.fmt).options(**self.options)
+                  .option("basePath", self.root).schema(read_schema).load(paths))
         return df.select(*[f.name for f in schema.fields])
