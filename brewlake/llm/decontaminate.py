@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm.tables import keyed_texts, schema_with_id, table, text_bytes
+from brewlake.llm.tables import keyed_texts, schema_with_id, slices, table, text_bytes
 
 WINDOW_WORDS = 10
 #: Bytes of test items that are broadcast at once.
@@ -122,25 +122,12 @@ def search(texts: list[bytes], tests: TestWindows) -> Iterator[tuple[int, list[d
         yield count, _spans(starts, starts + tests.lengths[window[here]]), sorted(items)
 
 
-def _text_slices(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
-    held: list[bytes] = []
-    size = 0
-    for text in texts:
-        held.append(text)
-        size += len(text)
-        if size >= SHARD_BYTES:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 def _matches_of_block(texts: DataFrame, items: list[tuple[str, bytes]], width: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(TestWindows.of(items, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [row for part in _text_slices(text_bytes(batch["text"])) for row in search(part, shared.value)]
+            found = [row for part in slices(text_bytes(batch["text"]), SHARD_BYTES) for row in search(part, shared.value)]
             counts, spans, ids = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(counts, pa.int64()),

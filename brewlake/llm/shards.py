@@ -27,7 +27,7 @@ TOLERANCE = 0.002
 PROBES = 256
 KEY_BITS = 62
 #: Rows that one task numbers at a time.
-ROWS_PER_PART = 50_000
+ROWS_PER_PART = 10_000
 
 
 def byte_size(text: Column) -> Column:

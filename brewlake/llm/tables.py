@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,20 @@ def text_bytes(column: pa.Array) -> Iterator[bytes]:
     return (value.as_buffer().to_pybytes() if value.is_valid else b"" for value in column)
 
 
+def slices(texts: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
+    """Lists of consecutive texts of about ``size`` bytes in all."""
+    held: list[bytes] = []
+    total = 0
+    for text in texts:
+        held.append(text)
+        total += len(text)
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def complete_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches of a partition sorted by ``key`` so that each yielded
     table holds whole groups: the last group waits for the next batch."""
