@@ -226,10 +226,11 @@ def encoded(docs: DataFrame, bpe: Bpe, id_col: str = "doc_id", text_col: str = "
     return texts.mapInArrow(run, schema_with_id(texts, "ids array<int>"))
 
 
-def decoded_digests(tokens: DataFrame, bpe: Bpe) -> DataFrame:
+def decoded_digests(tokens: DataFrame, bpe: Bpe, keep_ids: bool = False) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of encoded documents:
     digests of the ids as little-endian unsigned 32-bit integers, and of the
-    text decoded from them."""
+    text decoded from them; with ``keep_ids`` the ids as well."""
+    kept = ["ids"] * keep_ids
     shared = tokens.sparkSession.sparkContext.broadcast(bpe)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,10 +241,10 @@ def decoded_digests(tokens: DataFrame, bpe: Bpe) -> DataFrame:
                 ids = value.values.to_numpy().astype("<u4")
                 rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decode(ids).encode()).hexdigest()))
             counts, ids_sha, text_sha = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
-                                             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string()),
+                                              *(batch[c] for c in kept)], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *kept])
 
-    return tokens.mapInArrow(run, schema_with_id(tokens, "n_tokens long, ids_sha256 string, decoded_sha256 string"))
+    return tokens.mapInArrow(run, schema_with_id(tokens, "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

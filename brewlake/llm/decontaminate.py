@@ -14,12 +14,13 @@ items are broadcast in blocks of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.llm.tables import keyed_texts, schema_with_id, slices, table, text_bytes
@@ -137,6 +138,10 @@ def _matches_of_block(texts: DataFrame, items: list[tuple[str, bytes]], width: i
     return texts.mapInArrow(run, schema_with_id(texts, MATCH_SCHEMA))
 
 
+def _items(tests: DataFrame, item_col: str, item_text_col: str) -> DataFrame:
+    return keyed_texts(tests, item_col, item_text_col).select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+
+
 def _blocks(items: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
     """Test items in blocks of about BLOCK_BYTES, read one at a time."""
     held: list[tuple[str, bytes]] = []
@@ -158,8 +163,7 @@ def matches(docs: DataFrame, tests: DataFrame, width: int = WINDOW_WORDS, id_col
     their windows count.  NULL texts have no words.  Windows of different
     blocks are joined per row."""
     texts = keyed_texts(docs, id_col, text_col)
-    items = keyed_texts(tests, item_col, item_text_col).select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    blocks = [_matches_of_block(texts, block, width) for block in _blocks(items)]
+    blocks = [_matches_of_block(texts, block, width) for block in _blocks(_items(tests, item_col, item_text_col))]
     found = blocks[0]
     if len(blocks) > 1:
         found = _joined_blocks(texts, blocks)
@@ -182,12 +186,21 @@ def _joined_blocks(texts: DataFrame, blocks: list[DataFrame]) -> DataFrame:
                                     F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
 
 
-def drop_contaminated(docs: DataFrame, tests: DataFrame, width: int = WINDOW_WORDS,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents in which no window of a test item occurs."""
-    dropped = (matches(docs, tests, width, id_col, text_col).where(F.size("spans") > 0)
-               .select(F.col("doc_id").alias("_dropped")).distinct())
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
+def drop_contaminated(docs: DataFrame, tests: DataFrame, width: int = WINDOW_WORDS, text_col: str = "text",
+                      item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The documents in which no window of a test item occurs, unchanged."""
+    for block in _blocks(_items(tests, item_col, item_text_col)):
+        shared = docs.sparkSession.sparkContext.broadcast(TestWindows.of(block, width))
+        docs = docs.where(~_holds_window(shared)(F.col(text_col)))
+    return docs
+
+
+def _holds_window(shared: Broadcast[TestWindows]) -> Callable[[Column], Column]:
+    @F.arrow_udf("boolean")
+    def holds(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(spans) for part in slices(text_bytes(texts), SHARD_BYTES) for _, spans, _ in search(part, shared.value)], pa.bool_())
+
+    return holds
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:

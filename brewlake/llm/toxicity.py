@@ -10,7 +10,7 @@ documents with them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from brewlake.llm.tables import keyed_texts, schema_with_id, table, text_bytes
+from brewlake.llm.tables import table, text_bytes
 
 #: Places for hashed features; a weight table has no more entries than this.
 PLACES = 1 << 20
@@ -94,25 +94,23 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     return {row["place"]: row["weight"] for row in fitted.collect()}
 
 
-def scores(docs: DataFrame, weights: dict[int, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, score), one row per input row; score is the probability that
-    the text is toxic.  A text without words gets the bias alone."""
-    texts = keyed_texts(docs, id_col, text_col)
+def scorer(spark: SparkSession, weights: dict[int, float]) -> Callable[[Column], Column]:
+    """A function of a text column that gives the probability that a text is
+    toxic.  NULL reads as empty; a text without words gets the bias alone."""
     places = np.array(sorted(weights), np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast((places, np.array([weights[p] for p in places.tolist()])))
+    shared = spark.sparkContext.broadcast((places, np.array([weights[p] for p in places.tolist()])))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table_of_weights = np.zeros(PLACES)
-        table_of_weights[shared.value[0]] = shared.value[1]
-        for batch in batches:
-            sums = []
-            for text in text_bytes(batch["text"]):
-                found = features(text)
-                sums.append(table_of_weights[np.unique(found[table_of_weights[found] != 0])].sum())
-            score = 1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score)], names=["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        by_place = np.zeros(PLACES)
+        by_place[shared.value[0]] = shared.value[1]
+        sums = []
+        for text in text_bytes(texts):
+            found = features(text)
+            sums.append(by_place[np.unique(found[by_place[found] != 0])].sum())
+        return pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30))))
 
-    return texts.mapInArrow(run, schema_with_id(texts, "score double"))
+    return score
 
 
 def held_out(doc_id: Column) -> Column:
@@ -129,15 +127,15 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents with a score below the threshold."""
-    toxic = (scores(docs, learn_from_labels(docs, labels)).where(F.col("score") >= threshold)
-             .select(F.col("doc_id").alias("_toxic")).distinct())
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(F.col("_toxic")), "left_anti")
+    """The documents with a score below the threshold, unchanged."""
+    score = scorer(docs.sparkSession, learn_from_labels(docs, labels))
+    return docs.where(score(F.col("text")) < threshold)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict."""
     docs = table(spark, data_dir, "documents")
     weights = learn_from_labels(docs, table(spark, data_dir, "labels"))
-    return scores(docs, weights).select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
-                                        "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    return (docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+                        scorer(spark, weights)(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
