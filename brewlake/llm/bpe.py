@@ -44,7 +44,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p
 UNSETTLED = re.compile("[\\x1C-\\x1F\\u0530-\\u05CF\\u05EB-\\u061F\\u0700-\\u08FF\\u0C00-\\u0DFF\\u0E80-\\u1DFF\\u2070-\\u209F"
                        "\\u20C0-\\u20FF\\u2C00-\\u2FFF\\u9FF0-\\uABFF\\uD7A4-\\uF8FF\\U00010000-\\U0001F2FF\\U0001F650-\\U0010FFFF]")
 #: Entries a cache holds before it starts anew.
-CACHE = 250_000
+CACHE = 150_000
 #: The rank of a merge that doesn't exist.
 NEVER = float("inf")
 

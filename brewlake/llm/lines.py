@@ -19,47 +19,57 @@ rules and blank lines, stay.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from pyspark.sql import types as T
 
-from brewlake.llm.tables import complete_groups, keyed_texts, schema_with_id, slices, table, text_bytes
+from brewlake.llm.tables import (complete_groups, hash_powers, keyed_texts, numbered_slices, packed_texts, schema_with_id, table,
+                                 text_bytes, unpacked, with_found, word_hashes)
 from brewlake.session import materialize
 
 SHINGLE_WORDS = 5
 #: Least Jaccard similarity, in hundredths.
 SIMILARITY = 80
-#: Hash buckets in which shingles are counted.
+#: Buckets in which shingles are counted, by the first 16 bits of the hash.
 BUCKETS = 1 << 16
 #: Bytes of text that are cut into shingles at once.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 #: What a byte reads as: letters in lower case, digits, line ends and all
 #: non-ASCII signs as they are, anything else as a space between words.
 READ_AS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or b == 10 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
-def line_words(text: bytes) -> list[list[bytes]]:
-    return [line.split() for line in text.translate(READ_AS).split(b"\n")]
-
-
-def shingles(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """(line number, shingle hash) of every shingle, repeats included."""
-    sizes = np.array([len(words) for words in lines], np.int64)
-    words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64, int(sizes.sum()))
-    line = np.repeat(np.arange(len(sizes)), sizes)
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))
-    starts = np.flatnonzero((left >= SHINGLE_WORDS) | (left == sizes[line]))
-    padded = np.append(words, np.zeros(SHINGLE_WORDS, np.uint64))
-    hashed = np.zeros(len(starts), np.uint64)
-    for k in range(SHINGLE_WORDS):
-        hashed = (hashed ^ np.where(left[starts] > k, padded[starts + k], np.uint64(0))) * np.uint64(0x9E3779B97F4A7C15)
-        hashed ^= hashed >> np.uint64(32)
-    return line[starts], hashed
+def _blocks(texts: Iterable[bytes]) -> Iterator[tuple[int, int, bytes]]:
+    """(row, number of the first line, text), with long texts cut at line
+    ends."""
+    for row, text in enumerate(texts):
+        line = at = 0
+        while len(text) - at > BLOCK and (end := text.find(b"\n", at + BLOCK)) >= 0:
+            yield row, line, text[at:end]
+            line += text.count(b"\n", at, end) + 1
+            at = end + 1
+        yield row, line, text[at:]
+
+
+def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(line number, shingle hash) of every shingle, repeats included, with
+    lines numbered through all texts."""
+    data = np.frombuffer(b"\n" + b"\n".join(texts).translate(READ_AS) + b"\n", np.uint8)
+    words, starts = word_hashes(data)
+    _, powers, inverses = hash_powers(1 << max(20, len(data).bit_length()), 0)
+    line = np.cumsum(data == 10, dtype=np.int32)[starts] - 1
+    sizes = np.bincount(line)
+    last = np.cumsum(sizes)
+    at = np.arange(len(words))
+    stop = last[line]
+    at = at[(at + SHINGLE_WORDS <= stop) | (at == stop - sizes[line])]
+    sums = np.append(np.uint64(0), np.cumsum((words ^ words >> np.uint64(29)) * powers[:len(words)]))
+    hashed = (sums[np.minimum(at + SHINGLE_WORDS, stop[at])] - sums[at]) * inverses[at]
+    return line[at], (hashed ^ hashed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def prefix_size(size: np.ndarray | int) -> np.ndarray | int:
@@ -68,76 +78,84 @@ def prefix_size(size: np.ndarray | int) -> np.ndarray | int:
 
 
 def _bucket(hashed: np.ndarray) -> np.ndarray:
-    return (hashed % np.uint64(BUCKETS)).astype(np.int64)
+    return (hashed >> np.uint64(48)).astype(np.int64)
 
 
 def _rarity(texts: DataFrame) -> np.ndarray:
-    """How many shingles of the corpus fall into each bucket."""
+    """For each bucket, a class from 0 to 63 that grows with the logarithm of
+    the number of the corpus's shingles in it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for part in slices(text_bytes(batch["text"]), BLOCK):
-                _, hashed = shingles([words for text in part for words in line_words(text)])
-                counts += np.bincount(_bucket(hashed), minlength=BUCKETS)
+            for part, _, _ in numbered_slices(_blocks(text_bytes(batch["text"])), BLOCK):
+                counts += np.bincount(_bucket(shingles(part)[1]), minlength=BUCKETS)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["bucket", "n"])
 
-    totals = np.zeros(BUCKETS, np.int64)
+    totals = np.zeros(BUCKETS)
     for bucket, n in texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
         totals[bucket] = n
-    return totals
-
-
-def sorted_sets(lines: list[list[bytes]], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For lines with words: (line number, set hash, set size) and, one set
-    after another, the shingles in order of rarity."""
-    line, hashed = shingles(lines)
-    order = (np.minimum(rarity[_bucket(hashed)], (1 << 20) - 1).astype(np.uint64) << np.uint64(44)) | (hashed >> np.uint64(20))
-    by = np.lexsort((order, line))
-    order, line = order[by], line[by]
-    new = np.append(True, (order[1:] != order[:-1]) | (line[1:] != line[:-1]))[:len(line)]
-    order, line = order[new], line[new]
-    number, first, size = np.unique(line, return_index=True, return_counts=True)
-    mixed = order * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
-    return number, np.add.reduceat(mixed ^ mixed >> np.uint64(29), first) if len(first) else mixed, size, order
-
-
-def _line_sets(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(doc_id, text_hash, line, same, size, prefix) of every line with
-    words.  Lines with one ``same`` have equal sets; within a block of text
-    only the first of them carries its prefix."""
-    shared = texts.sparkSession.sparkContext.broadcast(rarity)
+    return np.minimum(2 * np.log2(1 + totals), 63).astype(np.uint64)
+
 
+def _line_sets(texts: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, line, same) of every line with words; lines with
+    one ``same`` have the same shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = 0
-            for part in slices(text_bytes(batch["text"]), BLOCK):
-                lines = [line_words(text) for text in part]
-                counts = np.array([len(x) for x in lines])
-                owner, within = np.repeat(np.arange(len(part)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                number, same, size, order = sorted_sets(list(chain.from_iterable(lines)), shared.value)
-                begin = np.cumsum(size) - size
-                carried = np.zeros(len(same), np.int64)
-                first = np.unique(same, return_index=True)[1]
-                carried[first] = prefix_size(size[first])
-                offsets = np.append(0, np.cumsum(carried))
-                taken = np.arange(offsets[-1]) - np.repeat(offsets[:-1], carried) + np.repeat(begin, carried)
-                where = pa.array(owner[number] + row)
+            for part, rows, offsets in numbered_slices(_blocks(text_bytes(batch["text"])), BLOCK):
+                number, same, _ = _same(*shingles(part))
+                counts = np.array([text.count(b"\n") + 1 for text in part])
+                text = np.repeat(np.arange(len(part)), counts)[number]
+                where = pa.array(rows[text])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(where), batch["text_hash"].take(where), pa.array(within[number]), pa.array(same.view(np.int64)),
-                     pa.array(size), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(order[taken].view(np.int64)))],
-                    names=["doc_id", "text_hash", "line", "same", "size", "prefix"])
-                row += len(part)
-
-    return texts.mapInArrow(run, schema_with_id(texts, "text_hash long, line long, same long, size long, prefix array<long>"))
-
-
-def _sharing_sets(sets: DataFrame) -> DataFrame:
+                    [batch["doc_id"].take(where), batch["text_hash"].take(where),
+                     pa.array(offsets[text] + number - (np.cumsum(counts) - counts)[text]), pa.array(same)],
+                    names=["doc_id", "text_hash", "line", "same"])
+
+    return texts.mapInArrow(run, schema_with_id(texts, "text_hash long, line long, same long"))
+
+
+def _same(line: np.ndarray, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(line number, hash of its shingles in any order, first shingle) of
+    each line."""
+    first = np.flatnonzero(np.append(True, line[1:] != line[:-1])[:len(line)])
+    mixed = (hashed ^ hashed >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
+    same = np.add.reduceat(mixed ^ mixed >> np.uint64(32), first) if len(first) else mixed
+    return line[first], same.view(np.int64), first
+
+
+def prefixes(texts: list[bytes], rarity: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(shingle, same, size, place) for the prefix of each different set among
+    the texts' lines.  A shingle reads as its rarity class and 38 bits of its
+    hash, so that sorting numbers sorts each line's set by rarity."""
+    line, hashed = shingles(texts)
+    number, same, first = _same(line, hashed)
+    within = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(np.append(first, len(line))))
+    ranked = np.unique(within << np.uint64(44) | rarity[_bucket(hashed)] << np.uint64(38) | hashed & np.uint64((1 << 38) - 1))
+    owner = (ranked >> np.uint64(44)).astype(np.int64)
+    size = np.bincount(owner, minlength=len(first))
+    place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+    new = np.zeros(len(first), bool)
+    new[np.unique(same, return_index=True)[1]] = True
+    kept = new[owner] & (place < prefix_size(size)[owner])
+    owner = owner[kept]
+    return (ranked[kept] & np.uint64((1 << 44) - 1)).astype(np.int64), same[owner], size[owner], place[kept]
+
+
+def _sharing_sets(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     """(shingle, same, size, place) of different sets that share a prefix
     shingle with another of a similar size."""
+    shared = texts.sparkSession.sparkContext.broadcast(rarity)
+    names = ["shingle", "same", "size", "place"]
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, _, _ in numbered_slices(_blocks(text_bytes(batch["text"])), BLOCK):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in prefixes(part, shared.value)], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in complete_groups(batches, "shingle"):
+        for rows in complete_groups(batches, "shingle", 10_000):
             shingle, size, same, place = (rows[c].to_numpy() for c in ("shingle", "size", "same", "place"))
             by = np.lexsort((same, size, shingle))
             shingle, size, same, place = shingle[by], size[by], same[by], place[by]
@@ -145,12 +163,11 @@ def _sharing_sets(sets: DataFrame) -> DataFrame:
             shingle, size, same, place = shingle[new], size[new], same[new], place[new]
             near = (shingle[1:] == shingle[:-1]) & (size[:-1] * 100 >= size[1:] * SIMILARITY)
             kept = np.append(near, False) | np.append(False, near)
-            yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (shingle, same, size, place)], names=["shingle", "same", "size", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (shingle, same, size, place)], names=names)
 
-    return (sets.select(F.posexplode("prefix").alias("place", "shingle"), "same", "size")
-            .select("shingle", "same", "size", F.col("place").cast("long").alias("place"))
-            .repartition("shingle").sortWithinPartitions("shingle")
-            .mapInArrow(run, "shingle long, same long, size long, place long"))
+    schema = "shingle long, same long, size long, place long"
+    return (texts.select("text").mapInArrow(index, schema).repartition("shingle").sortWithinPartitions("shingle")
+            .mapInArrow(run, schema))
 
 
 def word_shingles(words: list[bytes]) -> frozenset[bytes]:
@@ -175,15 +192,15 @@ def later_matches(sets: list[frozenset[bytes]], places: list[int]) -> Iterator[i
         earlier.append(at)
 
 
-def _similar_to_earlier(texts: DataFrame, sharing: DataFrame, firsts: DataFrame) -> DataFrame:
+def _similar_to_earlier(packed: DataFrame, sharing: DataFrame, firsts: DataFrame) -> DataFrame:
     """(same): the sets whose first line has a similar earlier line."""
     wanted = (sharing.join(firsts, "same").groupBy("first.doc_id", "first.text_hash")
               .agg(F.collect_list(F.struct("shingle", "same", "place", "first.line")).alias("lines")))
-    cut_schema = schema_with_id(texts, "text_hash long, shingle long, same long, place long, line long, words binary")
+    cut_schema = schema_with_id(packed, "text_hash long, shingle long, same long, place long, line long, words binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in enumerate(text_bytes(batch["text"])):
+            for row, text in enumerate(unpacked(batch["packed"])):
                 lines = text.translate(READ_AS).split(b"\n")
                 shingle, same, place, line = batch["lines"][row].values.flatten()
                 owner = pa.array(np.full(len(line), row))
@@ -199,52 +216,52 @@ def _similar_to_earlier(texts: DataFrame, sharing: DataFrame, firsts: DataFrame)
             found = [a + at for a, b in zip(bounds, bounds[1:]) for at in later_matches(sets[a:b], places[a:b])]
             yield pa.RecordBatch.from_arrays([pa.array(same[found])], names=["same"])
 
-    return (_with_text(texts, wanted, "inner").select("doc_id", "text_hash", "text", "lines").mapInArrow(cut, cut_schema)
+    # With ``row``, the exchange is the one that cutting the lines out needs.
+    return (with_found(packed, wanted, "inner").select("row", "doc_id", "text_hash", "packed", "lines").mapInArrow(cut, cut_schema)
             .repartition("shingle").sortWithinPartitions("shingle", "doc_id", "text_hash", "line")
             .mapInArrow(compare, "same long").distinct())
 
 
-def _with_text(texts: DataFrame, by_document: DataFrame, how: str) -> DataFrame:
-    """Documents with what was found for them.  Every use joins on the same
-    keys, so Spark exchanges the texts once."""
-    found = by_document.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    return texts.join(found, texts["doc_id"].eqNullSafe(F.col("_id")) & (texts["text_hash"] == F.col("_hash")), how)
-
-
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The texts (doc_id, text, text_hash) and, by (doc_id, text_hash), the
-    numbers of the lines to remove, from 0.  A row without an id comes before
-    all others; rows that repeat a document lose the same lines."""
+def _cleaned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(row, text, n_lines, n_removed): each row's other columns as a struct,
+    and its text without repeated lines."""
     texts = keyed_texts(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
-    sets = materialize(_line_sets(texts, _rarity(texts)))
+    packed = packed_texts(docs, id_col, text_col)
+    sets = materialize(_line_sets(texts))
     place = F.struct("doc_id", "text_hash", "line")
-    firsts = materialize(sets.groupBy("same").agg(F.min(place).alias("first")))
-    similar = _similar_to_earlier(texts, _sharing_sets(sets.where(F.size("prefix") > 0)), firsts).withColumn("similar", F.lit(True))
-    removed = (sets.select("same", place.alias("place")).join(firsts.join(similar, "same", "left"), "same")
+    firsts = materialize(sets.groupBy("same").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
+    similar = _similar_to_earlier(packed, _sharing_sets(texts, _rarity(texts)), firsts.drop("n")).withColumn("similar", F.lit(True))
+    matched = firsts.join(similar, "same", "left").where((F.col("n") > 1) | F.col("similar"))
+    removed = (sets.select("same", place.alias("place")).join(matched, "same")
                .where(F.col("similar").isNotNull() | ~F.col("place").eqNullSafe(F.col("first")))
                .groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.line").alias("removed")))
-    return texts, removed
+    found = with_found(packed, removed, "left").select("row", "packed", "removed")
+    schema = T.StructType([found.schema["row"], *T.StructType.fromDDL("text string, n_lines long, n_removed long").fields])
 
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, counts, cuts = [], [], []
+            for text, there, gone in zip(unpacked(batch["packed"]), batch["packed"].is_valid().to_pylist(), batch["removed"].to_pylist()):
+                lines, gone = text.split(b"\n"), set(gone or ())
+                kept.append(b"\n".join([line for at, line in enumerate(lines) if at not in gone]) if there else None)
+                counts.append(len(lines))
+                cuts.append(len(gone))
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(cuts, pa.int64())],
+                                             names=schema.names)
 
-def without_lines(text: Column, removed: Column) -> Column:
-    """A text without the lines of the given numbers."""
-    kept = F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains(removed, at.cast("long")))
-    return F.when(removed.isNull(), text).otherwise(F.array_join(kept, "\n"))
+    return found.mapInArrow(cut_out, schema)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns, with repeated lines removed from the text.  A
-    document may end up empty; NULL texts stay NULL."""
-    _, removed = repeated_lines(docs, id_col, text_col)
-    found = removed.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed"))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == F.col("_hash"))
-    return docs.join(found, same, "left").withColumn(text_col, without_lines(F.col(text_col), F.col("_removed"))).select(*docs.columns)
+    row without an id comes before all others, and rows that repeat a document
+    lose the same lines.  A document may end up empty; NULL texts stay NULL."""
+    return _cleaned(docs, id_col, text_col).select(
+        *[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that came earlier in the corpus, with
     the number of lines it had and of those removed."""
-    texts, removed = repeated_lines(table(spark, data_dir, "documents"))
-    return _with_text(texts, removed, "left").select(
-        "doc_id", F.size(F.split("text", "\n")).alias("n_lines"), F.coalesce(F.array_size("removed"), F.lit(0)).alias("n_removed"),
-        without_lines(F.col("text"), F.col("removed")).alias("text"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return _cleaned(docs, "doc_id", "text").select("row.doc_id", "n_lines", "n_removed", "text")

@@ -24,7 +24,6 @@ possible:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -32,7 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brewlake.llm.tables import complete_groups, keyed_texts, schema_with_id, slices, table, text_bytes
+from brewlake.llm.tables import (complete_groups, hash_powers, keyed_texts, numbered_slices, packed_texts, schema_with_id, table,
+                                 text_bytes, unpacked, with_found)
 from brewlake.session import materialize
 
 LENGTH = 400
@@ -40,22 +40,11 @@ LENGTH = 400
 PIECE_SHARE = 0.32
 #: Bytes of text that are searched for anchors at once.
 BLOCK = 1 << 19
-WRAP = 1 << 64
-
-
-@lru_cache(maxsize=4)
-def _powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash numbers of the 256 bytes, powers of an odd base and their
-    inverses, all modulo 2**64."""
-    rng = np.random.default_rng(seed)
-    base = int(rng.integers(1 << 40, 1 << 62)) * 2 + 1
-    power = lambda b: np.multiply.accumulate(np.append(np.uint64(1), np.full(size - 1, b, np.uint64)))
-    return rng.integers(0, WRAP, 256, np.uint64), power(base), power(pow(base, -1, WRAP))
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each run of ``width`` values."""
-    padded = np.append(values, np.full(-len(values) % width, WRAP - 1, np.uint64)).reshape(-1, width)
+    padded = np.append(values, np.full(-len(values) % width, (1 << 64) - 1, np.uint64)).reshape(-1, width)
     ahead = np.minimum.accumulate(padded, axis=1).ravel()
     behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
     count = len(values) - width + 1
@@ -70,7 +59,7 @@ def find_anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     piece = max(1, int(length * PIECE_SHARE))
     if len(data) < length:
         return tuple(np.empty(0, np.int64) for _ in range(6))
-    numbers, powers, inverses = _powers(1 << max(BLOCK, len(data)).bit_length(), 1)
+    numbers, powers, inverses = hash_powers(1 << max(BLOCK, len(data)).bit_length(), 1)
     sums = np.append(np.uint64(0), np.cumsum(numbers[np.frombuffer(data, np.uint8)] * powers[:len(data)]))
     hashes = (sums[piece:] - sums[:-piece]) * inverses[:len(data) - piece + 1]
     hashes ^= hashes >> np.uint64(29)
@@ -106,16 +95,8 @@ def _pieces(texts: Iterator[bytes], length: int) -> Iterator[tuple[int, int, byt
 def _anchor_table(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places: list[tuple[int, int]] = []
-
-            def noted() -> Iterator[bytes]:
-                for row, offset, text in _pieces(text_bytes(batch["text"]), length):
-                    places.append((row, offset))
-                    yield text
-
-            for part in slices(noted(), BLOCK):
+            for part, rows, offsets in numbered_slices(_pieces(text_bytes(batch["text"]), length), BLOCK):
                 owner, piece, digest, anchor, first, last = find_anchors(part, length)
-                rows, offsets = np.array(places[-len(part):], np.int64).T
                 where = pa.array(rows[owner])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(where), batch["text_hash"].take(where), pa.array(piece), pa.array(digest),
@@ -134,7 +115,7 @@ class Suffixes:
         self.length, self.begins = length, np.cumsum(sizes) - sizes
         self.data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
         self.within = np.arange(sizes.sum()) - np.repeat(self.begins, sizes)
-        numbers, powers, self.inverses = _powers(int(sizes.max()) + 1, seed)
+        numbers, powers, self.inverses = hash_powers(int(sizes.max()) + 1, seed)
         self.sums = np.append(np.uint64(0), np.cumsum(numbers[self.data[:-8]] * powers[self.within]))
 
     def equal(self, a: np.ndarray, b: np.ndarray, size: np.ndarray | int) -> np.ndarray:
@@ -212,16 +193,16 @@ def repeated_starts(texts: list[bytes], group: np.ndarray, before: np.ndarray, l
     return text[found], start[found]
 
 
-def _ends_of_repeats(texts: DataFrame, open_anchors: DataFrame, length: int) -> DataFrame:
+def _ends_of_repeats(packed: DataFrame, open_anchors: DataFrame, length: int) -> DataFrame:
     """(doc_id, text_hash, start, end) of repeats among different texts that
     share an anchor's piece."""
     wanted = open_anchors.groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("piece", "once", "anchor", "first", "last")).alias("anchors"))
-    cut_schema = schema_with_id(texts, "text_hash long, piece long, once boolean, anchor long, first long, covered binary")
+    cut_schema = schema_with_id(packed, "text_hash long, piece long, once boolean, anchor long, first long, covered binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in enumerate(text_bytes(batch["text"])):
+            for row, text in enumerate(unpacked(batch["packed"])):
                 anchors = batch["anchors"][row].values
                 piece, once, anchor, first, last = anchors.flatten()
                 covered = [text[a:b + length] for a, b in zip(first.to_pylist(), last.to_pylist())]
@@ -245,16 +226,9 @@ def _ends_of_repeats(texts: DataFrame, open_anchors: DataFrame, length: int) ->
                     [rows["doc_id"].combine_chunks().take(owner), rows["text_hash"].combine_chunks().take(owner),
                      pa.array(at + start[head]), pa.array(at + start[tail] + length)], names=["doc_id", "text_hash", "start", "end"])
 
-    return (_with_text(texts, wanted, "inner").select("doc_id", "text_hash", "text", "anchors")
+    return (with_found(packed, wanted, "inner").select("doc_id", "text_hash", "packed", "anchors")
             .mapInArrow(cut, cut_schema).repartition("piece").sortWithinPartitions("piece")
-            .mapInArrow(compare, schema_with_id(texts, "text_hash long, start long, end long")))
-
-
-def _with_text(texts: DataFrame, by_document: DataFrame, how: str) -> DataFrame:
-    """Documents with what was found for them.  Every use joins on the same
-    keys, so Spark exchanges the texts once."""
-    found = by_document.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    return texts.join(found, texts["doc_id"].eqNullSafe(F.col("_id")) & (texts["text_hash"] == F.col("_hash")), how)
+            .mapInArrow(compare, schema_with_id(packed, "text_hash long, start long, end long")))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -263,6 +237,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     which may end inside a character.  Texts are UTF-8, NULL is empty, and
     rows that repeat a document repeat each other's text."""
     texts = keyed_texts(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+    packed = packed_texts(docs.select(id_col, text_col), id_col, text_col)
     anchors = materialize(_anchor_table(texts, length))
     contents = anchors.groupBy("piece", "digest").agg(F.count(F.lit(1)).alias("n"))
     same_piece = Window.partitionBy("piece")
@@ -274,14 +249,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     one_each = (repeated.where("open").groupBy("piece", "digest", "once")
                 .agg(F.min(F.struct("doc_id", "text_hash", "anchor", "first", "last")).alias("one"))
                 .select("piece", "once", "one.*"))
-    spans = (whole.unionAll(_ends_of_repeats(texts, one_each, length)).groupBy("doc_id", "text_hash")
+    spans = (whole.unionAll(_ends_of_repeats(packed, one_each, length)).groupBy("doc_id", "text_hash")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     schema = schema_with_id(texts, "n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for row, text in enumerate(text_bytes(batch["text"])):
+            for row, text in enumerate(unpacked(batch["packed"])):
                 runs, rest, at = _joined(batch["spans"][row]), [], 0
                 for start, end in runs:
                     rest.append(text[at:start])
@@ -293,7 +268,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
                  pa.array(kept, pa.binary())], names=schema.names)
 
-    return _with_text(texts, spans, "left").select("doc_id", "text", "spans").mapInArrow(cut_out, schema)
+    return with_found(packed, spans, "left").select("doc_id", "packed", "spans").mapInArrow(cut_out, schema)
 
 
 def _joined(spans: pa.ListScalar) -> list[tuple[int, int]]:

@@ -16,39 +16,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from brewlake.llm.tables import table, text_bytes
+from brewlake.llm.tables import table, text_bytes, word_hashes
 
 #: Places for hashed features; a weight table has no more entries than this.
 PLACES = 1 << 20
 #: Labelled documents that training uses at most, chosen by a hash of the id.
-TRAINING_DOCUMENTS = 10_000
+TRAINING_DOCUMENTS = 8_000
 EPOCHS = 3
 RATE, SMOOTHING, L1, L2 = 2.0, 1.0, 3.0, 0.5
 #: Documents with this score or a higher one are called toxic.
 THRESHOLD = 0.3
-#: Words whose hashes are remembered before the memory starts anew.
-CACHE = 300_000
 #: What a byte reads as: letters in lower case, digits and all non-ASCII
 #: signs as they are, anything else as a space between words.
 READ_AS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
-_hashes: dict[bytes, int] = {}
-
-
-def _hash(word: bytes) -> int:
-    if len(_hashes) >= CACHE:
-        _hashes.clear()
-    value = _hashes[word] = xxh64_intdigest(word)
-    return value
-
-
 def features(text: bytes) -> np.ndarray:
     """Places of a text's features, with repeats.  Place 0 is in every text
     and holds the bias."""
-    known = _hashes.get
-    words = np.array([known(w) or _hash(w) for w in text.translate(READ_AS).split()], np.uint64)
+    words, _ = word_hashes(np.frombuffer(b" " + text.translate(READ_AS) + b" ", np.uint8))
     pairs = words[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ words[1:]
     skips = words[:-2] * np.uint64(0xC2B2AE3D27D4EB4F) ^ words[2:]
     hashed = np.concatenate([words, pairs, skips]) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)

@@ -22,7 +22,12 @@ from brewlake.llm.tables import table
 from brewlake.session import materialize
 
 
+#: Documents that a task's Python process gets at a time.  Some are very long.
+DOCUMENTS_AT_ONCE = 1_000
+
+
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_AT_ONCE)
     return toxicity.drop_toxic(docs, table(spark, data_dir, "labels"))
 
 
