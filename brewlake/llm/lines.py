@@ -144,8 +144,10 @@ def prefixes(texts: list[bytes], rarity: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _sharing_sets(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(shingle, same, size, place) of different sets that share a prefix
-    shingle with another of a similar size."""
+    """(members, same, place) of different sets that share a prefix shingle
+    with others of a similar size.  ``members`` names the group; near copies
+    share many shingles, so groups with the same members count once, with
+    each set's place of the smallest shingle."""
     shared = texts.sparkSession.sparkContext.broadcast(rarity)
     names = ["shingle", "same", "size", "place"]
 
@@ -163,11 +165,17 @@ def _sharing_sets(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
             shingle, size, same, place = shingle[new], size[new], same[new], place[new]
             near = (shingle[1:] == shingle[:-1]) & (size[:-1] * 100 >= size[1:] * SIMILARITY)
             kept = np.append(near, False) | np.append(False, near)
-            yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (shingle, same, size, place)], names=names)
+            shingle, same, place = shingle[kept], same[kept], place[kept]
+            first = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])[:len(shingle)])
+            mixed = same.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            members = np.add.reduceat((mixed ^ mixed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9), first) if len(first) else mixed
+            members = np.repeat(members, np.diff(np.append(first, len(shingle)))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (members, same, shingle, place)], names=["members", "same", "shingle", "place"])
 
     schema = "shingle long, same long, size long, place long"
     return (texts.select("text").mapInArrow(index, schema).repartition("shingle").sortWithinPartitions("shingle")
-            .mapInArrow(run, schema))
+            .mapInArrow(run, "members long, same long, shingle long, place long")
+            .groupBy("members", "same").agg(F.min(F.struct("shingle", "place")).alias("at")).select("members", "same", "at.place"))
 
 
 def word_shingles(words: list[bytes]) -> frozenset[bytes]:
@@ -195,30 +203,30 @@ def later_matches(sets: list[frozenset[bytes]], places: list[int]) -> Iterator[i
 def _similar_to_earlier(packed: DataFrame, sharing: DataFrame, firsts: DataFrame) -> DataFrame:
     """(same): the sets whose first line has a similar earlier line."""
     wanted = (sharing.join(firsts, "same").groupBy("first.doc_id", "first.text_hash")
-              .agg(F.collect_list(F.struct("shingle", "same", "place", "first.line")).alias("lines")))
-    cut_schema = schema_with_id(packed, "text_hash long, shingle long, same long, place long, line long, words binary")
+              .agg(F.collect_list(F.struct("members", "same", "place", "first.line")).alias("lines")))
+    cut_schema = schema_with_id(packed, "text_hash long, members long, same long, place long, line long, words binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(unpacked(batch["packed"])):
                 lines = text.translate(READ_AS).split(b"\n")
-                shingle, same, place, line = batch["lines"][row].values.flatten()
+                members, same, place, line = batch["lines"][row].values.flatten()
                 owner = pa.array(np.full(len(line), row))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(owner), batch["text_hash"].take(owner), shingle, same, place, line,
+                    [batch["doc_id"].take(owner), batch["text_hash"].take(owner), members, same, place, line,
                      pa.array([lines[at] for at in line.to_pylist()], pa.binary())], names=cut_schema.names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in complete_groups(batches, "shingle"):
-            shingle, same, places = rows["shingle"].to_numpy(), rows["same"].to_numpy(), rows["place"].to_pylist()
+        for rows in complete_groups(batches, "members"):
+            members, same, places = rows["members"].to_numpy(), rows["same"].to_numpy(), rows["place"].to_pylist()
             sets = [word_shingles(words.split()) for words in rows["words"].to_pylist()]
-            bounds = np.append(np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])), len(shingle)).tolist()
+            bounds = np.append(np.flatnonzero(np.append(True, members[1:] != members[:-1])), len(members)).tolist()
             found = [a + at for a, b in zip(bounds, bounds[1:]) for at in later_matches(sets[a:b], places[a:b])]
             yield pa.RecordBatch.from_arrays([pa.array(same[found])], names=["same"])
 
-    # With ``row``, the exchange is the one that cutting the lines out needs.
+    # With ``row``, Spark can reuse the exchange for cutting the lines out.
     return (with_found(packed, wanted, "inner").select("row", "doc_id", "text_hash", "packed", "lines").mapInArrow(cut, cut_schema)
-            .repartition("shingle").sortWithinPartitions("shingle", "doc_id", "text_hash", "line")
+            .repartition("members").sortWithinPartitions("members", "doc_id", "text_hash", "line")
             .mapInArrow(compare, "same long").distinct())
 
 

@@ -249,7 +249,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     one_each = (repeated.where("open").groupBy("piece", "digest", "once")
                 .agg(F.min(F.struct("doc_id", "text_hash", "anchor", "first", "last")).alias("one"))
                 .select("piece", "once", "one.*"))
-    spans = (whole.unionAll(_ends_of_repeats(packed, one_each, length)).groupBy("doc_id", "text_hash")
+    spans = (whole.unionAll(materialize(_ends_of_repeats(packed, one_each, length))).groupBy("doc_id", "text_hash")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     schema = schema_with_id(texts, "n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 

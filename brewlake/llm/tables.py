@@ -109,8 +109,7 @@ def unpacked(column: pa.Array) -> Iterator[bytes]:
 
 
 def with_found(packed: DataFrame, by_document: DataFrame, how: str) -> DataFrame:
-    """Packed texts joined with rows of (doc_id, text_hash, ...).  All uses
-    join on the same keys, so Spark exchanges the texts once."""
+    """Packed texts joined with rows of (doc_id, text_hash, ...)."""
     found = by_document.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     return packed.join(found, packed["doc_id"].eqNullSafe(F.col("_id")) & (packed["text_hash"] == F.col("_hash")), how)
 
