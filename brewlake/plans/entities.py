@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlake.functions.columns import unicode_trim
 from brewlake.operators import classify as C
 from brewlake.operators import geo as G
 from brewlake.operators import graph
@@ -33,8 +34,8 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_points(rows: DataFrame) -> DataFrame:
     """(id, lat, lon) of rows whose coordinates are valid."""
     return (rows.where(coordinate_reason() == "valid")
-            .select("id", F.trim(F.col("latitude")).cast("double").alias("lat"),
-                    F.trim(F.col("longitude")).cast("double").alias("lon")))
+            .select("id", unicode_trim(F.col("latitude")).cast("double").alias("lat"),
+                    unicode_trim(F.col("longitude")).cast("double").alias("lon")))
 
 
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:

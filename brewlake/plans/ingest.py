@@ -138,12 +138,13 @@ def required_keys_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assert_required_keys(checks: DataFrame) -> None:
-    """Gate: raise naming the missing keys of every failing attempt."""
-    bad = checks.where(~F.col("passed")).limit(20).collect()
-    if bad:
-        detail = "; ".join(f"fetch {r.fetch_id}: records={r.records} missing={list(r.missing_keys)}"
-                           for r in bad)
-        raise ValueError(f"required keys check failed: {detail}")
+    """Gate: raise naming every key that some failing attempt misses."""
+    bad = checks.where(~F.col("passed")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.min("fetch_id").alias("first"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("missing_keys")))).alias("missing")).first()
+    if bad.attempts:
+        raise ValueError(f"required keys check failed for {bad.attempts} attempts, first fetch {bad.first}: "
+                         f"missing={bad.missing}")
 
 
 def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from brewlake.functions.columns import SOURCE_FIELDS
 from brewlake.operators import reports as R
@@ -138,3 +139,13 @@ def test_f1_over_three_pages_gives_the_same_gold(spark):
         ("Brazil", "São Paulo", 1, 10.0), ("Ireland", "Laois", 1, 10.0), ("United States", "Maine", 1, 10.0)]
     assert [r[:2] for r in gold_rows(spark, lake, R.GOLD_BY_TYPE)] == [
         ("micro", 6), ("brewpub", 2), ("closed", 1), ("large", 1)]
+
+
+def test_endpoint_that_succeeds_later_reaches_silver_and_gold(spark):
+    lake = run_folder(spark, "t_late_endpoint") + "/lake"
+    pages, runs = feed(spark, [(DAY, json.dumps(f1_records(F1[:2]))), (DAY, json.dumps(f1_records(F1[2:5])))])
+    runs = runs.withColumn("endpoint", F.concat("endpoint", F.lit("/"), F.col("fetch_id").cast("string")))
+    refresh(spark, pages.where("fetch_id = 1"), runs.where("fetch_id = 1"), lake)
+    for _ in range(2):
+        counts = {r.dataset: r.rows for r in refresh(spark, pages, runs, lake).collect()}
+        assert counts["bronze"] == counts["silver"] == 5

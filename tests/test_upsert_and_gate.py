@@ -33,3 +33,9 @@ def test_required_keys_gate(spark, sf001):
         .withColumn("passed", F.lit(False))
     with pytest.raises(ValueError, match="address_3"):
         assert_required_keys(failing)
+
+
+def test_required_keys_gate_names_keys_of_every_attempt(spark):
+    rows = [(i, ["name"] if i < 30 else ["phone"], False) for i in range(31)]
+    with pytest.raises(ValueError, match="31 attempts.*'name', 'phone'"):
+        assert_required_keys(spark.createDataFrame(rows, "fetch_id long, missing_keys array<string>, passed boolean"))
