@@ -143,6 +143,28 @@ def prefixes(texts: list[bytes], rarity: np.ndarray) -> tuple[np.ndarray, ...]:
     return (ranked[kept] & np.uint64((1 << 44) - 1)).astype(np.int64), same[owner], size[owner], place[kept]
 
 
+def with_partner(shingle: np.ndarray, size: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Of rows in order of shingle and size, which can be half of a similar
+    pair whose first common shingle this is.
+
+    Such a pair has nothing in common before the shingle.  That bounds the
+    overlap, and so the size that a partner can have: its ``reach``.  A row
+    stays if a smaller or a larger one may reach it and be reached by it."""
+    if not len(size):
+        return np.zeros(0, bool)
+    new = np.append(True, shingle[1:] != shingle[:-1])
+    group = np.cumsum(new) - 1
+    reach = np.maximum((size - place) * (100 + SIMILARITY) // SIMILARITY - size, 0)
+    # Numbers of different groups lie apart, so that a maximum over all rows
+    # so far is one over the row's group.
+    apart = int(max(reach.max(), size.max())) + 1
+    before = np.append(-1, np.maximum.accumulate(reach + group * apart)[:-1]) - group * apart
+    back = group[-1] - group
+    after = np.append(np.maximum.accumulate((reach + back * apart)[::-1])[::-1][1:], -1) - back * apart
+    smallest, following = size[new][group], np.append(size[1:], 0)
+    return (before >= size) & (smallest <= reach) | (after >= size) & (following <= reach)
+
+
 def _sharing_sets(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     """(members, same, place) of different sets that share a prefix shingle
     with others of a similar size.  ``members`` names the group; near copies
@@ -163,8 +185,7 @@ def _sharing_sets(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
             shingle, size, same, place = shingle[by], size[by], same[by], place[by]
             new = np.append(True, (shingle[1:] != shingle[:-1]) | (same[1:] != same[:-1]))
             shingle, size, same, place = shingle[new], size[new], same[new], place[new]
-            near = (shingle[1:] == shingle[:-1]) & (size[:-1] * 100 >= size[1:] * SIMILARITY)
-            kept = np.append(near, False) | np.append(False, near)
+            kept = with_partner(shingle, size, place)
             shingle, same, place = shingle[kept], same[kept], place[kept]
             first = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])[:len(shingle)])
             mixed = same.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

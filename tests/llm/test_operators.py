@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +124,17 @@ def test_empty_tables_give_empty_results(docs):
     for result in (simhash.drop_near_duplicates(none), shards.shard(none), exact.exact_duplicates(none), repeats.remove_repeats(none),
                    lines.drop_repeated_lines(none), decontaminate.matches(none, none.select(F.col("doc_id").alias("item_id"), "text"))):
         assert result.count() == 0
+
+
+def test_positional_filter_keeps_every_possible_pair():
+    rng = np.random.default_rng(5)
+    shingle, size = np.array(sorted(zip(rng.integers(0, 60, 300).tolist(), rng.integers(1, 40, 300).tolist()))).T
+    place = (rng.random(300) * lines.prefix_size(size)).astype(np.int64)
+    kept = lines.with_partner(shingle, size, place)
+    for a in range(300):
+        for b in range(a + 1, 300):
+            overlap = min(size[a] - place[a], size[b] - place[b])
+            if shingle[a] == shingle[b] and overlap * (100 + lines.SIMILARITY) >= lines.SIMILARITY * (size[a] + size[b]):
+                assert kept[a] and kept[b]
+    assert 0 < kept.sum() < 300
+    assert not len(lines.with_partner(shingle[:0], size[:0], place[:0]))
