@@ -11,7 +11,6 @@ from pyspark.sql.types import (DateType, IntegerType, LongType, StringType,
 from brewlake.functions.columns import SOURCE_FIELDS
 from brewlake.operators.ingest import (attempt_status, chosen_pages, missing_keys,
                                        page_facts, winners)
-from brewlake.operators.joins import join_checked
 from brewlake.session import materialize, run_folder
 from brewlake.sources import pages as P
 from brewlake.sources.snapshots import DatedTable
@@ -32,10 +31,6 @@ RAW_JSON_OPTIONS = {"ignoreNullFields": "false",
                     "mode": "FAILFAST"}
 
 
-def _metadata(pages: DataFrame) -> DataFrame:
-    return pages.drop("body", "url")
-
-
 def ingest_facts(pages: DataFrame) -> DataFrame:
     """Per-page facts, materialised once: every later decision reads these
     instead of parsing bodies again."""
@@ -51,8 +46,8 @@ def ingest_records(pages: DataFrame, runs: DataFrame, facts: DataFrame | None =
     win = winners(attempt_status(runs, chosen)) if win is None else win
     win_pages = materialize(chosen.join(win.select("fetch_id", "endpoint"), "fetch_id")
                             .select("page_id", "endpoint"))
-    bodies = join_checked(P.spread(pages.select("page_id", "fetch_id", "run_date", "page_no", "body")),
-                          win_pages, "page_id")
+    bodies = (P.spread(pages.select("page_id", "fetch_id", "run_date", "page_no", "body"))
+              .join(win_pages, "page_id"))
     return P.records(P.parse_pages(bodies),
                      ["endpoint", "run_date", "fetch_id", "page_no"]).select(*BRONZE_INGEST_COLUMNS)
 
@@ -71,18 +66,23 @@ def snapshot_key() -> F.Column:
 
 
 def write_bronze(spark: SparkSession, records: DataFrame, root: str,
-                 snapshots: DataFrame | None = None) -> DataFrame:
+                 snapshots: DataFrame | None = None, run_dates: list | None = None) -> DataFrame:
     """Publish each endpoint's snapshot once per run date; an earlier
     completed snapshot is kept.  ``snapshots`` (endpoint, run_date of the
     winners) names the snapshots without another pass over the records.
-    Returns the published bronze rows."""
+    Returns the published bronze rows, of ``run_dates`` only if given; files
+    of other dates are then not read."""
     table = bronze_table(spark, root)
     units = None
     if snapshots is not None:
         units = [r[0] for r in snapshots.select(snapshot_key()).distinct().collect()]
     table.write(records.withColumn("snapshot", snapshot_key()), units=units)
     schema = StructType(BRONZE_INGEST_SCHEMA.fields + [StructField("snapshot", StringType())])
-    return table.read(schema).select(*BRONZE_INGEST_COLUMNS)
+    wanted = None
+    if run_dates is not None:
+        days = {str(d) for d in run_dates}
+        wanted = [key for key in table.committed() if key.split("_")[0] in days]
+    return table.read(schema, wanted).select(*BRONZE_INGEST_COLUMNS)
 
 
 def bronze_ingest_pages(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def page_validation(spark: SparkSession, data_dir: str, out_root: str | None = N
     bad = materialize(verdicts.where(~F.col("verdict").isin(*P.GOOD_VERDICTS))
                       .select("page_id", "verdict"))
     root = out_root or run_folder(spark, "page_validation")
-    (join_checked(api_pages(spark, data_dir), bad, "page_id")
+    (api_pages(spark, data_dir).join(bad, "page_id")
      .write.partitionBy("verdict").parquet(f"{root}/quarantine"))
     return verdicts
 
@@ -217,7 +217,7 @@ def page_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = api_pages(spark, data_dir)
     facts = ingest_facts(pages)
     chosen = materialize(chosen_pages(facts).where(F.col("verdict") == "ok").select("page_id"))
-    bodies = join_checked(pages.select("page_id", "fetch_id", "page_no", "body"), chosen, "page_id")
+    bodies = pages.select("page_id", "fetch_id", "page_no", "body").join(chosen, "page_id")
     ids = (P.parse_pages(bodies)
            .select("fetch_id", "page_no",
                    F.explode(F.expr("transform(items, e -> variant_get(e, '$.id', 'string'))"))

@@ -8,8 +8,8 @@ from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, Struc
                                StructType)
 
 from brewlake.operators import reports as R
-from brewlake.operators.conform import conform
-from brewlake.session import run_folder
+from brewlake.plans.silver import read_silver, silver_build
+from brewlake.session import materialize, run_folder
 from brewlake.sources.snapshots import DatedTable
 from brewlake.sources.tables import bronze_records
 
@@ -80,14 +80,16 @@ def all_reports_one_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.all_reports(_snapshots(spark, data_dir, R.ONE_SCAN_KEYS))
 
 
-def gold_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: do bronze, silver and every gold report agree in row counts,
-    and do the reports roll up into one another?"""
+def gold_rollup_check(spark: SparkSession, data_dir: str, silver_root: str | None = None) -> DataFrame:
+    """Per day: do bronze, published silver and every gold report agree in
+    row counts, and do the reports roll up into one another?  Silver is read
+    from ``silver_root``, or built for the check if none is given."""
     bronze = bronze_records(spark, data_dir)
     sn = R.snapshots(bronze)
-    everything = R.all_reports(sn)
+    everything = materialize(R.all_reports(sn))
+    published = read_silver(spark, silver_root) if silver_root else silver_build(spark, data_dir)
     bronze_rows = bronze.groupBy(F.col("ingest_date").alias(R.DAY)).agg(F.count(F.lit(1)).alias("_b"))
-    silver_rows = conform(bronze).groupBy(R.DAY).agg(F.count(F.lit(1)).alias("_s"))
+    silver_rows = materialize(published.groupBy(R.DAY).agg(F.count(F.lit(1)).alias("_s")))
 
     def part(report):
         return everything.where(F.col("report") == report.name)

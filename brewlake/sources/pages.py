@@ -40,17 +40,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     parse would be copied into every filter Spark pushes down or infers
     (such as the non-empty check in front of an ``explode``), parsing each
     body more than once."""
-    # The parser stops after the first complete value; a valid document
-    # must also end where that value ends.  Checked on the text, cheaply.
-    flat = F.expr("trim(translate(body, '\t\r\n', '   '))")
-    first, last = F.left(flat, F.lit(1)), F.right(flat, F.lit(1))
-    complete = (F.when(first == "[", last == "]")
-                .when(first == "{", last == "}")
-                .otherwise(F.lit(True)))
-    doc = F.when(F.col("body").isNotNull() & complete, F.expr("try_parse_json(body)"))
+    # The parser stops after the first complete value, so the body is read as
+    # the first of exactly two elements, and is valid if the second is there.
+    parsed = F.expr("try_parse_json(concat('[', body, ',\"<end>\"]'))")
+    doc = F.expr("""CASE WHEN try_variant_get(parsed, '$[1]', 'string') = '<end>'
+                          AND try_variant_get(parsed, '$[2]', 'variant') IS NULL
+                    THEN try_variant_get(parsed, '$[0]', 'variant') END""")
     items = F.expr("try_variant_get(doc, '$', 'array<variant>')")
-    with_doc = pages.select("*", F.inline(F.array(F.struct(doc.alias("doc")))))
-    return with_doc.select("*", F.inline(F.array(F.struct(items.alias("items")))))
+    for name, value in [("parsed", parsed), ("doc", doc), ("items", items)]:
+        pages = pages.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+    return pages.drop("parsed")
 
 
 def verdict() -> Column:

@@ -77,3 +77,34 @@ def test_replace_mode_serves_the_latest_run(spark):
     got = sorted((str(r.d), r.v) for r in table.read(spark.createDataFrame([], schema).schema).collect())
     assert got == [("2026-09-01", 10), ("2026-09-02", 2)]
     assert table.unreferenced_runs() == []
+
+
+def test_rollup_check_notices_a_lost_silver_row(spark, tmp_path):
+    from brewlake.plans.reports import gold_rollup_check
+    from brewlake.plans.silver import build_silver
+
+    # Made-up listings of one day.
+    day = dt.date(2026, 9, 1)
+    rows = spark.createDataFrame([(str(n), "micro", "Chile", "Maule", "Talca", day) for n in range(3)],
+                                 "id string, brewery_type string, country string, state string, city string, ingest_date date")
+    for field in SOURCE_FIELDS:
+        if field not in rows.columns:
+            rows = rows.withColumn(field, F.lit(None).cast("string"))
+    rows.withColumn("landed_at", F.col("ingest_date").cast("timestamp")).write.parquet(f"{tmp_path}/bronze_records.parquet")
+    for name, kept in [("whole", rows), ("short", rows.where("id != '1'"))]:
+        build_silver(spark, rows if name == "whole" else kept, f"{tmp_path}/{name}")
+        failed = {r.check_name for r in gold_rollup_check(spark, str(tmp_path), f"{tmp_path}/{name}").collect() if not r.passed}
+        assert failed == (set() if name == "whole" else {"silver_rows"})
+
+
+def test_bronze_of_one_date_reads_only_its_files(spark, tmp_path):
+    from brewlake.plans.ingest import BRONZE_INGEST_SCHEMA, write_bronze
+
+    for n in (1, 2):
+        day = dt.date(2026, 10, n)
+        # A made-up record with only its keys filled.
+        row = {"endpoint": "feed", "run_date": day, "id": str(n)}
+        records = spark.createDataFrame([tuple(row.get(f) for f in BRONZE_INGEST_SCHEMA.names)], BRONZE_INGEST_SCHEMA)
+        bronze = write_bronze(spark, records, f"{tmp_path}/bronze", run_dates=[day])
+        assert [r.id for r in bronze.collect()] == [str(n)]
+        assert all(f"snapshot={day}" in name for name in bronze.inputFiles())

@@ -46,13 +46,21 @@ def test_verdicts(spark):
         page(8, 1, 8, json.dumps([rec(3)], indent=4)),
         page(9, 1, 9, '[{"id": "a"}] trailing'),
         page(10, 1, 10, None),
+        page(11, 1, 11, "429 Too Many Requests"),
+        page(12, 1, 12, good + good),                   # two documents in one body
+        page(13, 1, 13, '{"a": 1}{"b": 2}'),
+        page(14, 1, 14, good + "]"),
+        page(15, 1, 15, "[1], [2]"),
+        page(16, 1, 16, ""),
+        page(17, 1, 17, "null"),
     ]
     df = spark.createDataFrame(bodies, PAGE_SCHEMA)
     got = {r.page_id: (r.verdict, r.records) for r in P.classify_pages(df).collect()}
     assert got == {1: ("ok", 2), 2: ("no_response", None), 3: ("http_error", None),
                    4: ("malformed", None), 5: ("not_array", None), 6: ("empty", 0),
                    7: ("not_array", None), 8: ("ok", 1), 9: ("malformed", None),
-                   10: ("malformed", None)}
+                   10: ("malformed", None), 17: ("not_array", None),
+                   **{n: ("malformed", None) for n in range(11, 17)}}
 
 
 def test_records_keep_text_and_numbers(spark):
