@@ -203,6 +203,15 @@ def city_name_collisions(sn: DataFrame) -> DataFrame:
             .where(F.col("places") >= 2))
 
 
+def addresses_by_name(sn: DataFrame) -> DataFrame:
+    """Per day and name: rows, and the distinct addresses in order, NULL
+    first.  Repeated addresses are counted first, so a common name moves one
+    row per address."""
+    place = ["country", "state", "city", "address_1"]
+    return (count_by(sn, ["name", *place]).groupBy(DAY, "name")
+            .agg(F.sum(COUNT).alias(COUNT), F.sort_array(F.collect_list(F.struct(*place))).alias("addresses")))
+
+
 # -- trends over consecutive snapshots -------------------------------------
 
 def day_index(days: DataFrame, day: str = DAY) -> DataFrame:

@@ -34,7 +34,7 @@ RAW_JSON_OPTIONS = {"ignoreNullFields": "false",
 def ingest_facts(pages: DataFrame) -> DataFrame:
     """Per-page facts, materialised once: every later decision reads these
     instead of parsing bodies again."""
-    return materialize(page_facts(P.spread(pages)))
+    return materialize(page_facts(pages))
 
 
 def ingest_records(pages: DataFrame, runs: DataFrame, facts: DataFrame | None = None,
@@ -46,16 +46,16 @@ def ingest_records(pages: DataFrame, runs: DataFrame, facts: DataFrame | None =
     win = winners(attempt_status(runs, chosen)) if win is None else win
     win_pages = materialize(chosen.join(win.select("fetch_id", "endpoint"), "fetch_id")
                             .select("page_id", "endpoint"))
-    bodies = (P.spread(pages.select("page_id", "fetch_id", "run_date", "page_no", "body"))
+    bodies = (pages.select("page_id", "fetch_id", "run_date", "page_no", "body")
               .join(win_pages, "page_id"))
     return P.records(P.parse_pages(bodies),
                      ["endpoint", "run_date", "fetch_id", "page_no"]).select(*BRONZE_INGEST_COLUMNS)
 
 
-def bronze_table(spark: SparkSession, root: str) -> DatedTable:
+def bronze_table(spark: SparkSession, root: str, mode: str = "once") -> DatedTable:
     """Raw bronze as JSON Lines, one snapshot per endpoint and run date,
-    written once."""
-    return DatedTable(spark, root, "snapshot", fmt="json", mode="once",
+    written once unless ``mode`` is 'replace'."""
+    return DatedTable(spark, root, "snapshot", fmt="json", mode=mode,
                       options=RAW_JSON_OPTIONS)
 
 
@@ -102,8 +102,8 @@ def page_validation(spark: SparkSession, data_dir: str, out_root: str | None = N
     Bodies are parsed once into a small verdict table; the quarantine write
     joins the (few) bad page ids back to the raw responses."""
     verdicts = materialize(
-        P.classify_pages(P.spread(api_pages(spark, data_dir, ["page_id", "fetch_id", "run_date",
-                                                              "page_no", "http_status", "body"])))
+        P.classify_pages(api_pages(spark, data_dir, ["page_id", "fetch_id", "run_date",
+                                                     "page_no", "http_status", "body"]))
         .select("page_id", "fetch_id", "run_date", "page_no", "verdict", "records"))
     bad = materialize(verdicts.where(~F.col("verdict").isin(*P.GOOD_VERDICTS))
                       .select("page_id", "verdict"))
@@ -115,14 +115,14 @@ def page_validation(spark: SparkSession, data_dir: str, out_root: str | None = N
 
 def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every 'ok' page in any attempt, all fields as text."""
-    parsed = P.parse_pages(P.spread(api_pages(spark, data_dir, ["page_id", "http_status", "body"])))
+    parsed = P.parse_pages(api_pages(spark, data_dir, ["page_id", "http_status", "body"]))
     return P.records(parsed, ["page_id"], P.ok_items())
 
 
 def required_keys_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch attempt, the source keys that occur in none of its 'ok'
     pages' records (a key holding only nulls counts as present)."""
-    facts = page_facts(P.spread(api_pages(spark, data_dir)))
+    facts = page_facts(api_pages(spark, data_dir))
     ok = F.col("verdict") == "ok"
     # Conditional aggregates instead of a filter, so the parse is not
     # repeated under a pushed-down predicate.
@@ -151,7 +151,7 @@ def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date, key name and JSON type: how many records of 'ok' pages
     hold that key with that type.  New keys and type switches show up as
     new rows."""
-    parsed = P.parse_pages(P.spread(api_pages(spark, data_dir, ["run_date", "http_status", "body"])))
+    parsed = P.parse_pages(api_pages(spark, data_dir, ["run_date", "http_status", "body"]))
     items = parsed.select("run_date", F.explode(P.ok_items()).alias("item"))
     fields = items.select("run_date", F.explode(F.expr("variant_get(item, '$', 'map<string,variant>')"))
                           .alias("key_name", "value"))
@@ -178,16 +178,20 @@ def _attempt_decisions(spark: SparkSession, data_dir: str):
     facts = ingest_facts(api_pages(spark, data_dir))
     runs = fetch_runs(spark, data_dir)
     status = attempt_status(runs, chosen_pages(facts))
-    return facts, runs, status, winners(status)
+    return status, winners(status)
 
 
-def ingest_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per endpoint and run date: the attempt whose data becomes bronze
-    (NULL when none is usable), its record count and the attempts made.
-    The logged outcome is ignored; only the pages decide."""
-    _, runs, _, win = _attempt_decisions(spark, data_dir)
+def ingest_restart_after_failure(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Per endpoint and run date: the attempt whose data is bronze (NULL when
+    none is usable), its record count and the attempts made.  The logged
+    outcome is ignored, only the pages decide; and a snapshot that an earlier
+    run has published under ``out_root`` stays."""
+    root = out_root or run_folder(spark, "ingest_restart")
+    kept = (bronze_ingest_pages(spark, data_dir, root).groupBy("endpoint", "run_date")
+            .agg(F.min("fetch_id").alias("fetch_id"), F.count(F.lit(1)).alias("records")))
+    runs = fetch_runs(spark, data_dir)
     pairs = runs.groupBy("endpoint", "run_date").agg(F.count("*").alias("attempts"))
-    return (pairs.join(win, ["endpoint", "run_date"], "left")
+    return (pairs.join(kept, ["endpoint", "run_date"], "left").join(runs.select("fetch_id", "attempt"), "fetch_id", "left")
             .select("endpoint", "run_date", "fetch_id", "attempt",
                     F.coalesce("records", F.lit(0)).cast("long").alias("records"),
                     "attempts"))
@@ -196,7 +200,7 @@ def ingest_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFram
 def endpoint_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per endpoint: run dates, attempts, unusable attempts, retries, run
     dates left without a snapshot, and attempts logged 'success' yet unusable."""
-    _, runs, status, win = _attempt_decisions(spark, data_dir)
+    status, win = _attempt_decisions(spark, data_dir)
     per = status.groupBy("endpoint").agg(
         F.count_distinct("run_date").alias("run_dates"),
         F.count("*").alias("attempts"),

@@ -182,3 +182,9 @@ def approx_heavy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """City names used in more than one (country, state)."""
     return R.city_name_collisions(_snapshots(spark, data_dir, ["country", "state", "city"]))
+
+
+def addresses_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every brewery name with all its addresses per day: businesses with
+    several sites have more than one."""
+    return R.addresses_by_name(_snapshots(spark, data_dir, ["name", "country", "state", "city", "address_1"]))

@@ -21,16 +21,6 @@ GOOD_VERDICTS = ["ok", "empty"]
 RECORD_FIELDS = SOURCE_FIELDS + EXTRA_FIELDS
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Parse work is CPU-bound; when the scan yields fewer partitions than
-    the cluster has cores (a few large files), spread the rows first.  On a
-    large input the scan is already split finely and nothing is added."""
-    sc = df.sparkSession.sparkContext
-    if df.rdd.getNumPartitions() < sc.defaultParallelism:
-        return df.repartition(sc.defaultParallelism)
-    return df
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body; NULL when it is not valid JSON) and
     ``items`` (its elements when the body is a JSON array).

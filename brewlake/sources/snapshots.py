@@ -117,8 +117,9 @@ class DatedTable:
         keys = [self.date_col, *self.partition_by]
         staged = df
         if sort_within:
-            # Order within each date as the report defines; AQE keeps it.
-            staged = staged.repartitionByRange(self.date_col).sortWithinPartitions(
+            # Order within each date as the report defines; a date with many
+            # rows is cut into several files that follow the same order.
+            staged = staged.repartitionByRange(self.date_col, *sort_within).sortWithinPartitions(
                 self.date_col, *sort_within)
         else:
             # Rebalance on the folder keys: each folder is written by one

@@ -7,6 +7,7 @@ import decimal
 import math
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["bronze_records", "api_pages", "fetch_runs"]
 
@@ -30,6 +31,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
