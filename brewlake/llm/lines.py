@@ -81,39 +81,43 @@ def _bucket(hashed: np.ndarray) -> np.ndarray:
     return (hashed >> np.uint64(48)).astype(np.int64)
 
 
-def _rarity(texts: DataFrame) -> np.ndarray:
-    """For each bucket, a class from 0 to 63 that grows with the logarithm of
-    the number of the corpus's shingles in it."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for part, _, _ in numbered_slices(_blocks(text_bytes(batch["text"])), BLOCK):
-                counts += np.bincount(_bucket(shingles(part)[1]), minlength=BUCKETS)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["bucket", "n"])
-
-    totals = np.zeros(BUCKETS)
-    for bucket, n in texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
-        totals[bucket] = n
-    return np.minimum(2 * np.log2(1 + totals), 63).astype(np.uint64)
-
-
 def _line_sets(texts: DataFrame) -> DataFrame:
     """(doc_id, text_hash, line, same) of every line with words; lines with
-    one ``same`` have the same shingles."""
+    one ``same`` have the same shingles.  Each task adds rows of (bucket, n),
+    the number of its shingles in each bucket; in lines' rows these are NULL."""
+    schema = schema_with_id(texts, "text_hash long, line long, same long, bucket long, n long")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, id_type = np.zeros(BUCKETS, np.int64), pa.null()
         for batch in batches:
+            id_type = batch["doc_id"].type
             for part, rows, offsets in numbered_slices(_blocks(text_bytes(batch["text"])), BLOCK):
-                number, same, _ = _same(*shingles(part))
+                line, hashed = shingles(part)
+                totals += np.bincount(_bucket(hashed), minlength=BUCKETS)
+                number, same, _ = _same(line, hashed)
                 counts = np.array([text.count(b"\n") + 1 for text in part])
                 text = np.repeat(np.arange(len(part)), counts)[number]
-                where = pa.array(rows[text])
+                where, none = pa.array(rows[text]), pa.nulls(len(text), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(where), batch["text_hash"].take(where),
-                     pa.array(offsets[text] + number - (np.cumsum(counts) - counts)[text]), pa.array(same)],
-                    names=["doc_id", "text_hash", "line", "same"])
+                     pa.array(offsets[text] + number - (np.cumsum(counts) - counts)[text]), pa.array(same), none, none],
+                    names=schema.names)
+        found = np.flatnonzero(totals)
+        if len(found):
+            none = pa.nulls(len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(found), id_type), none, none, none, pa.array(found), pa.array(totals[found])],
+                                             names=schema.names)
+
+    return texts.mapInArrow(run, schema)
+
 
-    return texts.mapInArrow(run, schema_with_id(texts, "text_hash long, line long, same long"))
+def _rarity(counts: DataFrame) -> np.ndarray:
+    """For each bucket, a class from 0 to 63 that grows with the logarithm of
+    the number of the corpus's shingles in it."""
+    totals = np.zeros(BUCKETS)
+    for bucket, n in counts.groupBy("bucket").agg(F.sum("n")).collect():
+        totals[bucket] = n
+    return np.minimum(2 * np.log2(1 + totals), 63).astype(np.uint64)
 
 
 def _same(line: np.ndarray, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -256,16 +260,18 @@ def _cleaned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     and its text without repeated lines."""
     texts = keyed_texts(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     packed = packed_texts(docs, id_col, text_col)
-    sets = materialize(_line_sets(texts))
+    found = materialize(_line_sets(texts))
+    sets = found.where("bucket IS NULL").select("doc_id", "text_hash", "line", "same")
+    rarity = _rarity(found.where("bucket IS NOT NULL"))
     place = F.struct("doc_id", "text_hash", "line")
     firsts = materialize(sets.groupBy("same").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
-    similar = _similar_to_earlier(packed, _sharing_sets(texts, _rarity(texts)), firsts.drop("n")).withColumn("similar", F.lit(True))
+    similar = _similar_to_earlier(packed, _sharing_sets(texts, rarity), firsts.drop("n")).withColumn("similar", F.lit(True))
     matched = firsts.join(similar, "same", "left").where((F.col("n") > 1) | F.col("similar"))
     removed = (sets.select("same", place.alias("place")).join(matched, "same")
                .where(F.col("similar").isNotNull() | ~F.col("place").eqNullSafe(F.col("first")))
                .groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.line").alias("removed")))
-    found = with_found(packed, removed, "left").select("row", "packed", "removed")
-    schema = T.StructType([found.schema["row"], *T.StructType.fromDDL("text string, n_lines long, n_removed long").fields])
+    marked = with_found(packed, removed, "left").select("row", "packed", "removed")
+    schema = T.StructType([marked.schema["row"], *T.StructType.fromDDL("text string, n_lines long, n_removed long").fields])
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -278,7 +284,7 @@ def _cleaned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(cuts, pa.int64())],
                                              names=schema.names)
 
-    return found.mapInArrow(cut_out, schema)
+    return marked.mapInArrow(cut_out, schema)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
