@@ -19,6 +19,9 @@ possible:
    number of steps in the merge sort.  Neighbours that agree over the whole
    length are compared byte by byte; after a hash collision the sort is done
    again with other hashes.
+4. An anchor that very many different texts share, such as one in boilerplate,
+   would fill one task.  There each string is counted by its own 128-bit
+   digest, which spreads the texts over all tasks.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ LENGTH = 400
 PIECE_SHARE = 0.32
 #: Bytes of text that are searched for anchors at once.
 BLOCK = 1 << 19
+#: Different texts around one anchor's piece that are sorted in one task.
+SORTED_TOGETHER = 1000
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -193,22 +198,44 @@ def repeated_starts(texts: list[bytes], group: np.ndarray, before: np.ndarray, l
     return text[found], start[found]
 
 
+def _string_digests(covered: DataFrame, length: int) -> DataFrame:
+    """(doc_id, text_hash, once, start, string) of every string of ``length``
+    bytes in the covered texts; ``string`` is its digest."""
+    schema = schema_with_id(covered, "text_hash long, once boolean, start long, string binary")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
+                texts = part["covered"].to_pylist()
+                counts = np.array([len(t) - length + 1 for t in texts])
+                row = np.repeat(np.arange(len(texts)), counts)
+                start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + part["first"].to_numpy()[row]
+                digests = [blake2b(t[k:k + length], digest_size=16).digest() for t in texts for k in range(len(t) - length + 1)]
+                owner = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(owner), part["text_hash"].take(owner), part["once"].take(owner), pa.array(start), pa.array(digests, pa.binary())],
+                    names=schema.names)
+
+    return covered.mapInArrow(run, schema)
+
+
 def _ends_of_repeats(packed: DataFrame, open_anchors: DataFrame, length: int) -> DataFrame:
     """(doc_id, text_hash, start, end) of repeats among different texts that
     share an anchor's piece."""
     wanted = open_anchors.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("piece", "once", "anchor", "first", "last")).alias("anchors"))
-    cut_schema = schema_with_id(packed, "text_hash long, piece long, once boolean, anchor long, first long, covered binary")
+        F.collect_list(F.struct("piece", "once", "crowded", "anchor", "first", "last")).alias("anchors"))
+    cut_schema = schema_with_id(packed, "text_hash long, piece long, once boolean, crowded boolean, anchor long, first long, covered binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(unpacked(batch["packed"])):
                 anchors = batch["anchors"][row].values
-                piece, once, anchor, first, last = anchors.flatten()
+                piece, once, crowded, anchor, first, last = anchors.flatten()
                 covered = [text[a:b + length] for a, b in zip(first.to_pylist(), last.to_pylist())]
                 same = pa.array(np.full(len(covered), row))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(same), batch["text_hash"].take(same), piece, once, anchor, first, pa.array(covered, pa.binary())],
+                    [batch["doc_id"].take(same), batch["text_hash"].take(same), piece, once, crowded, anchor, first, pa.array(covered, pa.binary())],
                     names=cut_schema.names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,9 +253,13 @@ def _ends_of_repeats(packed: DataFrame, open_anchors: DataFrame, length: int) ->
                     [rows["doc_id"].combine_chunks().take(owner), rows["text_hash"].combine_chunks().take(owner),
                      pa.array(at + start[head]), pa.array(at + start[tail] + length)], names=["doc_id", "text_hash", "start", "end"])
 
-    return (with_found(packed, wanted, "inner").select("doc_id", "text_hash", "packed", "anchors")
-            .mapInArrow(cut, cut_schema).repartition("piece").sortWithinPartitions("piece")
-            .mapInArrow(compare, schema_with_id(packed, "text_hash long, start long, end long")))
+    covered = materialize(with_found(packed, wanted, "inner").select("doc_id", "text_hash", "packed", "anchors").mapInArrow(cut, cut_schema))
+    among_few = (covered.where(~F.col("crowded")).repartition("piece").sortWithinPartitions("piece")
+                 .mapInArrow(compare, schema_with_id(packed, "text_hash long, start long, end long")))
+    strings = _string_digests(covered.where("crowded"), length)
+    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+    among_many = strings.where("once").join(again, "string").select("doc_id", "text_hash", "start", (F.col("start") + length).alias("end"))
+    return among_few.unionAll(among_many)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -243,12 +274,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     same_piece = Window.partitionBy("piece")
     shared = (contents.withColumn("kinds", F.count(F.lit(1)).over(same_piece)).withColumn("least", F.min("n").over(same_piece))
               .where((F.col("n") > 1) | (F.col("kinds") > 1))
-              .select("piece", "digest", (F.col("n") == 1).alias("once"), ((F.col("kinds") > 1) & (F.col("least") == 1)).alias("open")))
+              .select("piece", "digest", (F.col("n") == 1).alias("once"), ((F.col("kinds") > 1) & (F.col("least") == 1)).alias("open"),
+                      (F.col("kinds") > SORTED_TOGETHER).alias("crowded")))
     repeated = materialize(anchors.join(shared, ["piece", "digest"]))
     whole = repeated.where(~F.col("once")).select("doc_id", "text_hash", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    one_each = (repeated.where("open").groupBy("piece", "digest", "once")
+    one_each = (repeated.where("open").groupBy("piece", "digest", "once", "crowded")
                 .agg(F.min(F.struct("doc_id", "text_hash", "anchor", "first", "last")).alias("one"))
-                .select("piece", "once", "one.*"))
+                .select("piece", "once", "crowded", "one.*"))
     spans = (whole.unionAll(materialize(_ends_of_repeats(packed, one_each, length))).groupBy("doc_id", "text_hash")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     schema = schema_with_id(texts, "n_bytes long, removed array<struct<start:long,end:long>>, kept binary")

@@ -59,6 +59,25 @@ def test_repeated_passages(docs, length):
     assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs, length).collect()} == want
 
 
+def test_a_passage_in_many_texts_is_not_sorted_in_one_task(spark, monkeypatch):
+    shared = prose(11, 70)[:450]
+    rows = [(i, prose(100 + i, 40) + shared + prose(200 + i, 40), "x", "y") for i in range(30)]
+    sort = repeats.repeated_starts
+
+    def watched(texts, group, before, length):
+        assert np.unique(group, return_counts=True)[1].max() <= 5
+        return sort(texts, group, before, length)
+
+    monkeypatch.setattr(repeats, "SORTED_TOGETHER", 5)
+    monkeypatch.setattr(repeats, "repeated_starts", watched)
+    found = repeats.remove_repeats(spark.createDataFrame(rows, EMPTY)).collect()
+    assert len(found) == 30
+    for r in found:
+        start = rows[r.doc_id][1].index(shared)
+        assert len(r.removed) == 1 and r.removed[0].start <= start and r.removed[0].end >= start + 450
+        assert r.removed[0].end - r.removed[0].start < 460
+
+
 def test_repeated_lines_keep_the_first_and_all_columns(spark):
     line = prose(5, 60)
     rows = [(1, f"{line}\n---\nshort", "x", "y"), (2, f"{line} more\n---\nown {prose(6, 9)}", "x", "y"), (3, None, "x", "y")]
