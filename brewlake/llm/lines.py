@@ -11,7 +11,8 @@ at least 0.8 with it.  This is an exact set-similarity join:
 * Lines with equal sets count once; all but their first occurrence go.
 * Different sets that share a prefix shingle are compared if their sizes allow
   the similarity, and if enough shingles can follow the shared one.  Their
-  Jaccard similarity is computed from the lines' words.
+  Jaccard similarity is computed from the lines' words.  A large group is dealt
+  into blocks; a line without a match in its own block visits all others.
 
 A line of fewer than five words is one shingle.  Lines without words, such as
 rules and blank lines, stay.
@@ -38,6 +39,8 @@ SIMILARITY = 80
 BUCKETS = 1 << 16
 #: Bytes of text that are cut into shingles at once.
 BLOCK = 1 << 19
+#: Different lines that a task holds at once to compare others with, about.
+COMPARED_TOGETHER = 1000
 #: What a byte reads as: letters in lower case, digits, line ends and all
 #: non-ASCII signs as they are, anything else as a space between words.
 READ_AS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or b == 10 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -207,6 +210,14 @@ def word_shingles(words: list[bytes]) -> frozenset[bytes]:
     return frozenset(b" ".join(words[at:at + SHINGLE_WORDS]) for at in range(max(1, len(words) - SHINGLE_WORDS + 1)))
 
 
+def similar(here: frozenset[bytes], place: int, there: frozenset[bytes], place_there: int) -> bool:
+    """Whether two sets are similar; the places are those of a shingle that
+    both have, in each set's order."""
+    needed = -(-SIMILARITY * (len(here) + len(there)) // (100 + SIMILARITY))
+    possible = min(place, place_there) + min(len(here) - place, len(there) - place_there)
+    return possible >= needed and min(len(here), len(there)) >= needed and len(here & there) >= needed
+
+
 def later_matches(sets: list[frozenset[bytes]], places: list[int]) -> Iterator[int]:
     """Of sets in order of occurrence, which are similar to an earlier one.
     ``places`` has the shared shingle's place in each set's order.  Sets that
@@ -215,18 +226,54 @@ def later_matches(sets: list[frozenset[bytes]], places: list[int]) -> Iterator[i
     earlier: list[int] = []
     for at, (here, place) in enumerate(zip(sets, places)):
         for rank, other in enumerate(earlier):
-            there = sets[other]
-            needed = -(-SIMILARITY * (len(here) + len(there)) // (100 + SIMILARITY))
-            possible = min(place, places[other]) + min(len(here) - place, len(there) - places[other])
-            if possible >= needed and min(len(here), len(there)) >= needed and len(here & there) >= needed:
+            if similar(here, place, sets[other], places[other]):
                 earlier.insert(0, earlier.pop(rank))
                 yield at
                 break
         earlier.append(at)
 
 
+def _matches_in_group(lines: DataFrame) -> DataFrame:
+    """(same): the sets that are similar to an earlier one with the same
+    ``members``."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in complete_groups(batches, "members"):
+            members, same, places = rows["members"].to_numpy(), rows["same"].to_numpy(), rows["place"].to_pylist()
+            sets = [word_shingles(words.split()) for words in rows["words"].to_pylist()]
+            bounds = np.append(np.flatnonzero(np.append(True, members[1:] != members[:-1])), len(members)).tolist()
+            found = [a + at for a, b in zip(bounds, bounds[1:]) for at in later_matches(sets[a:b], places[a:b])]
+            yield pa.RecordBatch.from_arrays([pa.array(same[found])], names=["same"])
+
+    return (lines.repartition("members").sortWithinPartitions("members", "doc_id", "text_hash", "line")
+            .mapInArrow(compare, "same long").distinct())
+
+
+def _matches_of_visitors(lines: DataFrame) -> DataFrame:
+    """(same): the sets with ``visits`` that are similar to an earlier one
+    without, with the same ``members``.  Visitors are read one by one, so only
+    the others are held."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, []
+        for batch in batches:
+            found = []
+            columns = ("members", "visits", "same", "place", "words", "doc_id", "text_hash", "line")
+            for members, visits, same, place, words, *at in zip(*(batch[c].to_pylist() for c in columns)):
+                if members != group:
+                    group, held = members, []
+                here, order = word_shingles(words.split()), (at[0] is not None, *at)
+                if not visits:
+                    held.append((order, here, place))
+                elif any(earlier < order and similar(here, place, there, other) for earlier, there, other in held):
+                    found.append(same)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["same"])
+
+    return lines.repartition("members").sortWithinPartitions("members", "visits").mapInArrow(compare, "same long").distinct()
+
+
 def _similar_to_earlier(packed: DataFrame, sharing: DataFrame, firsts: DataFrame) -> DataFrame:
     """(same): the sets whose first line has a similar earlier line."""
+    sharing = materialize(sharing)
+    large = sharing.groupBy("members").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).alias("blocks")).where("blocks > 1")
     wanted = (sharing.join(firsts, "same").groupBy("first.doc_id", "first.text_hash")
               .agg(F.collect_list(F.struct("members", "same", "place", "first.line")).alias("lines")))
     cut_schema = schema_with_id(packed, "text_hash long, members long, same long, place long, line long, words binary")
@@ -241,18 +288,20 @@ def _similar_to_earlier(packed: DataFrame, sharing: DataFrame, firsts: DataFrame
                     [batch["doc_id"].take(owner), batch["text_hash"].take(owner), members, same, place, line,
                      pa.array([lines[at] for at in line.to_pylist()], pa.binary())], names=cut_schema.names)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in complete_groups(batches, "members"):
-            members, same, places = rows["members"].to_numpy(), rows["same"].to_numpy(), rows["place"].to_pylist()
-            sets = [word_shingles(words.split()) for words in rows["words"].to_pylist()]
-            bounds = np.append(np.flatnonzero(np.append(True, members[1:] != members[:-1])), len(members)).tolist()
-            found = [a + at for a, b in zip(bounds, bounds[1:]) for at in later_matches(sets[a:b], places[a:b])]
-            yield pa.RecordBatch.from_arrays([pa.array(same[found])], names=["same"])
-
     # With ``row``, Spark can reuse the exchange for cutting the lines out.
-    return (with_found(packed, wanted, "inner").select("row", "doc_id", "text_hash", "packed", "lines").mapInArrow(cut, cut_schema)
-            .repartition("members").sortWithinPartitions("members", "doc_id", "text_hash", "line")
-            .mapInArrow(compare, "same long").distinct())
+    lines = with_found(packed, wanted, "inner").select("row", "doc_id", "text_hash", "packed", "lines").mapInArrow(cut, cut_schema)
+    if large.isEmpty():
+        return _matches_in_group(lines)
+    # Lines of small groups have no ``home``.
+    lines = materialize(lines.join(F.broadcast(large), "members", "left").withColumn("home", F.pmod(F.xxhash64("same"), "blocks")))
+    at_home = lines.withColumn("members", F.xxhash64("members", "home"))
+    found = materialize(_matches_in_group(at_home))
+    visitors = (lines.where("home IS NOT NULL").join(found, "same", "left_anti")
+                .withColumn("visited", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("visited <> home")
+                .withColumn("members", F.xxhash64("members", "visited")).drop("visited"))
+    both = (at_home.where("home IS NOT NULL").withColumn("visits", F.lit(False))
+            .unionByName(visitors.withColumn("visits", F.lit(True))))
+    return found.unionAll(_matches_of_visitors(both)).distinct()
 
 
 def _cleaned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -86,6 +86,28 @@ def test_repeated_lines_keep_the_first_and_all_columns(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {1: rows[0][1], 2: f"---\nown {prose(6, 9)}", 3: None}
 
 
+def test_many_variants_of_a_line_are_not_compared_in_one_task(spark, monkeypatch):
+    rng, template = random.Random(4), prose(12, 60).split()
+    rows = []
+    for i in range(80):
+        words = list(template)
+        for at in rng.sample(range(5, 55, 7), 1 + i % 3):
+            words[at] = f"own{i}"
+        rows.append((i, " ".join(words), "x", "y"))
+    sets = [lines.word_shingles(r[1].encode().split()) for r in rows]
+    want = {i for i, s in enumerate(sets) if any(100 * len(s & t) >= lines.SIMILARITY * len(s | t) for t in sets[:i])}
+    compare = lines.later_matches
+
+    def watched(sets, places):
+        assert len(sets) <= 25
+        return compare(sets, places)
+
+    monkeypatch.setattr(lines, "COMPARED_TOGETHER", 8)
+    monkeypatch.setattr(lines, "later_matches", watched)
+    kept = lines.drop_repeated_lines(spark.createDataFrame(rows, EMPTY)).collect()
+    assert 0 < len(want) < 79 and {r.doc_id for r in kept if not r.text} == want
+
+
 def test_benchmark_passages_are_found_across_blocks(spark, docs, monkeypatch):
     text = docs.where("doc_id = 4").first().text.split()
     tests = spark.createDataFrame([(1, " ".join(text[5:20])), (2, prose(8, 12)), (3, " ".join(text[15:30])), (4, None)], "item_id long, text string")
