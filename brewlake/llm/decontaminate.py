@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.llm.tables import keyed_texts, schema_with_id, slices, table, text_bytes
+from brewlake.session import materialize
 
 WINDOW_WORDS = 10
 #: Bytes of test items that are broadcast at once.
@@ -123,19 +124,17 @@ def search(texts: list[bytes], tests: TestWindows) -> Iterator[tuple[int, list[d
         yield count, _spans(starts, starts + tests.lengths[window[here]]), sorted(items)
 
 
-def _matches_of_block(texts: DataFrame, items: list[tuple[str, bytes]], width: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(TestWindows.of(items, width))
-
+def _matches_of_block(texts: DataFrame, shared: Broadcast[TestWindows]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [row for part in slices(text_bytes(batch["text"]), SHARD_BYTES) for row in search(part, shared.value)]
             counts, spans, ids = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()),
+                [batch["doc_id"], batch["row"], pa.array(counts, pa.int64()),
                  pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))), pa.array(ids, pa.list_(pa.string()))],
-                names=["doc_id", "n_words", "spans", "item_ids"])
+                names=["doc_id", "row", "n_words", "spans", "item_ids"])
 
-    return texts.mapInArrow(run, schema_with_id(texts, MATCH_SCHEMA))
+    return texts.mapInArrow(run, schema_with_id(texts, "row long, " + MATCH_SCHEMA))
 
 
 def _items(tests: DataFrame, item_col: str, item_text_col: str) -> DataFrame:
@@ -162,17 +161,19 @@ def matches(docs: DataFrame, tests: DataFrame, width: int = WINDOW_WORDS, id_col
     as text in text order, that own them.  Items without an id own none, but
     their windows count.  NULL texts have no words.  Windows of different
     blocks are joined per row."""
-    texts = keyed_texts(docs, id_col, text_col)
-    blocks = [_matches_of_block(texts, block, width) for block in _blocks(_items(tests, item_col, item_text_col))]
-    found = blocks[0]
-    if len(blocks) > 1:
-        found = _joined_blocks(texts, blocks)
-    return found.withColumn("item_ids", F.array_compact("item_ids"))
-
-
-def _joined_blocks(texts: DataFrame, blocks: list[DataFrame]) -> DataFrame:
-    """The matches of several blocks for each (doc_id, number of words)."""
-    keys = ["doc_id", "n_words"]
+    texts = keyed_texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    shared = [docs.sparkSession.sparkContext.broadcast(TestWindows.of(block, width)) for block in _blocks(_items(tests, item_col, item_text_col))]
+    if len(shared) > 1:
+        # Stored, so that a row has the same number for every block.
+        texts = materialize(texts)
+    blocks = [_matches_of_block(texts, block) for block in shared]
+    found = _joined_blocks(blocks) if len(blocks) > 1 else blocks[0]
+    return found.drop("row").withColumn("item_ids", F.array_compact("item_ids"))
+
+
+def _joined_blocks(blocks: list[DataFrame]) -> DataFrame:
+    """The matches of several blocks for each row."""
+    keys = ["row", "doc_id", "n_words"]
     union = blocks[0]
     for block in blocks[1:]:
         union = union.unionAll(block.where(F.size("spans") > 0))

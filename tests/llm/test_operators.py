@@ -118,6 +118,16 @@ def test_benchmark_passages_are_found_across_blocks(spark, docs, monkeypatch):
         assert decontaminate.drop_contaminated(docs, tests).count() == 9
 
 
+def test_rows_with_one_id_keep_their_own_benchmark_matches(spark, monkeypatch):
+    texts = [prose(20, 30), prose(21, 30), prose(22, 30)]
+    rows = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[0])], "doc_id long, text string")
+    tests = spark.createDataFrame([("a", texts[0]), ("b", texts[1])], "item_id string, text string")
+    for size in (1 << 20, 1):
+        monkeypatch.setattr(decontaminate, "BLOCK_BYTES", size)
+        found = [(r.doc_id or 0, r.item_ids) for r in decontaminate.matches(rows, tests).collect()]
+        assert sorted(found) == [(0, []), (0, ["a"]), (1, ["a"]), (1, ["b"])]
+
+
 def test_token_ids_equal_the_library(docs):
     from tokenizers import Tokenizer
     vocabulary = bpe.load()
