@@ -132,7 +132,14 @@ def judge(urls: DataFrame, model: UrlModel, rules: list[tuple[str, str, str]] =
                     F.coalesce("_fit.verdict", by_trees).alias("verdict"), "block_score"))
 
 
-def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's URL, allowed or blocked."""
+def judged_pages(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Every page's URL, allowed or blocked.  ``labelled`` has url and label
+    (1: block) to learn from, of which TRAINING_URLS rows are used at most;
+    without it, words in the pages' host names give the labels, and these know
+    few kinds of unwanted sites."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
-    return judge(pages, UrlModel(labelled_by_host_words(pages)))
+    if labelled is None:
+        labelled = labelled_by_host_words(pages)
+    else:
+        labelled = labelled.select("url", "label").orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS)
+    return judge(pages, UrlModel(labelled))

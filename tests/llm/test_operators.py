@@ -158,6 +158,15 @@ def test_url_rules_and_empty_training(spark):
     assert found[4][:3] == found[5][:3] == ("", "", None) and found[6][2] is None
 
 
+def test_given_url_labels_are_learnt(spark, tmp_path):
+    # Made-up hosts: those that end in .bad are labelled as unwanted.
+    url = lambda i: f"http://site{i}.{'bad' if i % 2 else 'good'}/page"
+    spark.createDataFrame([(i, url(i)) for i in range(100, 120)], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labelled = spark.createDataFrame([(url(i), i % 2) for i in range(100)], "url string, label int")
+    found = urls.judged_pages(spark, str(tmp_path), labelled).collect()
+    assert {r.page_id: r.verdict for r in found} == {i: "block" if i % 2 else "allow" for i in range(100, 120)}
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # Made-up replies: b and c answer a, d answers c; x and y answer each other.
     rows = [(1, "a", None, 0.0, "user", "<|end|> hi"), (1, "b", "a", 0.2, "assistant", "no"), (1, "c", "a", 0.9, "assistant", "<||yes"),
