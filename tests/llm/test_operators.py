@@ -99,7 +99,7 @@ def test_many_variants_of_a_line_are_not_compared_in_one_task(spark, monkeypatch
     compare = lines.later_matches
 
     def watched(sets, places):
-        assert len(sets) <= 25
+        assert len(sets) <= 16
         return compare(sets, places)
 
     monkeypatch.setattr(lines, "COMPARED_TOGETHER", 8)
