@@ -19,14 +19,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.llm.tables import table, text_bytes
 
 #: Places for hashed n-grams of up to this many bytes.
 PLACES, LONGEST_GRAM = 1 << 14, 4
-#: Labelled texts that training uses at most, shared out evenly to languages.
+#: Labelled texts that training uses, about this many at most.
 TRAINING_TEXTS = 8_000
 EPOCHS, RATE = 4, 1.0
 #: All ways to part this many languages in two make up the code; for more,
@@ -102,23 +102,23 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], codes: np.ndarray) -> np.nda
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
-    """A model of the languages in ``lang_col``, learnt from TRAINING_TEXTS
-    texts at most: of each language those with the smallest hash of their id.
-    Rows without an id, a text or a language are passed over, and rows that
-    repeat an id count once."""
-    rows = labelled.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    languages = sorted(r[0] for r in rows.select(F.col(lang_col).cast("string")).distinct().collect())
-    if not languages:
+    """A model of the languages in ``lang_col``, learnt from about
+    TRAINING_TEXTS texts at most.  Each language gives the same number of them
+    if it has so many, those with the smallest hash of their id.  Rows without
+    an id, a text or a language are passed over, and rows that repeat an id
+    count once."""
+    rows = (labelled.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"),
+                            F.col(lang_col).cast("string").alias("lang"))
+            .where(F.col("id").isNotNull() & F.col("text").isNotNull() & F.col("lang").isNotNull()))
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
         return Model([], codewords(0), np.zeros((PLACES, 1)))
-    key = F.struct(F.xxhash64(F.col(id_col)), F.col(id_col))
-    place = F.row_number().over(Window.partitionBy(lang_col).orderBy(key))
-    chosen = (rows.select(id_col, lang_col, place.alias("_place")).where(F.col("_place") <= max(1, TRAINING_TEXTS // len(languages)))
-              .select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang")).distinct())
-    # At most TRAINING_TEXTS ids.  Their texts are read in a second scan, so
-    # that no other text moves.
-    texts = (rows.join(F.broadcast(chosen), (F.col(id_col) == F.col("_id")) & (F.col(lang_col) == F.col("_lang")))
-             .groupBy(F.col("_id").cast("string").alias("id"), F.col("_lang").cast("string").alias("lang"))
-             .agg(F.min(F.col(text_col).cast("string")).alias("text")))
+    languages = sorted(counts)
+    share = lambda name: min(1.0, max(1, TRAINING_TEXTS // len(counts)) / counts[name])
+    bounds = labelled.sparkSession.createDataFrame([(name, int(share(name) * (1 << 40))) for name in languages], "lang string, bound long")
+    # One row per language, so the texts that are not chosen don't move.
+    texts = (rows.join(F.broadcast(bounds), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < F.col("bound"))
+             .groupBy("id", "lang").agg(F.min("text").alias("text")))
     codes, number = codewords(len(languages)), {name: i for i, name in enumerate(languages)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +129,10 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         if found:
             yield pa.RecordBatch.from_arrays([pa.array([fit(found, np.array(sides)).astype(np.float32).tobytes()])], names=["weights"])
 
-    fitted = texts.repartition(1).sortWithinPartitions("id", "text").mapInArrow(run, "weights binary").collect()[0]
-    return Model(languages, codes, np.frombuffer(fitted["weights"], np.float32).reshape(PLACES, -1).astype(float))
+    fitted = texts.repartition(1).sortWithinPartitions("id", "text").mapInArrow(run, "weights binary").collect()
+    if not fitted:
+        return Model([], codewords(0), np.zeros((PLACES, 1)))
+    return Model(languages, codes, np.frombuffer(fitted[0]["weights"], np.float32).reshape(PLACES, -1).astype(float))
 
 
 def identify(spark: SparkSession, model: Model, text: Column) -> Column:
