@@ -9,10 +9,13 @@ no body ever leaves the JVM.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.functions.columns import EXTRA_FIELDS, SOURCE_FIELDS
+from brewlake.session import session_conf
 
 VERDICTS = ["no_response", "http_error", "malformed", "not_array", "empty", "ok"]
 GOOD_VERDICTS = ["ok", "empty"]
@@ -32,13 +35,18 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     body more than once."""
     # The parser stops after the first complete value, so the body is read as
     # the first of exactly two elements, and is valid if the second is there.
-    parsed = F.expr("try_parse_json(concat('[', body, ',\"<end>\"]'))")
-    doc = F.expr("""CASE WHEN try_variant_get(parsed, '$[1]', 'string') = '<end>'
-                          AND try_variant_get(parsed, '$[2]', 'variant') IS NULL
-                    THEN try_variant_get(parsed, '$[0]', 'variant') END""")
+    # No body can imitate the second, which is drawn anew for every use.
+    end = uuid.uuid4().hex
+    parsed = F.expr(f"try_parse_json(concat('[', body, ',\"{end}\"]'))")
+    doc = F.expr(f"""CASE WHEN try_variant_get(parsed, '$[1]', 'string') = '{end}'
+                           AND try_variant_get(parsed, '$[2]', 'variant') IS NULL
+                     THEN try_variant_get(parsed, '$[0]', 'variant') END""")
     items = F.expr("try_variant_get(doc, '$', 'array<variant>')")
-    for name, value in [("parsed", parsed), ("doc", doc), ("items", items)]:
-        pages = pages.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+    # An object may repeat a key; its last value counts.  Spark reads this
+    # setting as it analyses the parse, which is here.
+    with session_conf(pages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        for name, value in [("parsed", parsed), ("doc", doc), ("items", items)]:
+            pages = pages.select("*", F.inline(F.array(F.struct(value.alias(name)))))
     return pages.drop("parsed")
 
 
@@ -82,11 +90,27 @@ def ok_items() -> Column:
     return F.when(verdict() == "ok", F.col("items"))
 
 
-def records(parsed: DataFrame, keep: list[str], items: Column | None = None) -> DataFrame:
-    """One row per array element: ``item_no`` (0-based) and the 16 source
-    keys plus ``checked_on`` as text.  Strings are kept exactly; numbers
-    become their decimal text; a missing key or JSON null gives NULL.
-    ``items`` picks the arrays to explode (default: every array).
+def further_keys(parsed: DataFrame, items: Column | None = None) -> list[str]:
+    """The keys that occur in any record and have no column yet, in order.
+    Columns ignore case, so of keys that differ in case only, one is listed."""
+    item = parsed.select(F.explode(F.col("items") if items is None else items).alias("item"))
+    keys = item.select(F.explode(F.map_keys(F.expr("variant_get(item, '$', 'map<string,variant>')"))).alias("key"))
+    found = {r[0].lower(): r[0] for r in keys.groupBy("key").count().orderBy(F.desc("key")).collect()}
+    return sorted(key for lower, key in found.items() if lower not in RECORD_FIELDS)
+
+
+def field(key: str) -> Column:
+    """A record's value for a key, as text."""
+    quote = '"' if "'" in key else "'"
+    return F.variant_get(F.col("item"), f"$[{quote}{key}{quote}]", "string")
+
+
+def records(parsed: DataFrame, keep: list[str], items: Column | None = None,
+            further: list[str] = ()) -> DataFrame:
+    """One row per array element: ``item_no`` (0-based), the 16 source keys
+    plus ``checked_on``, and any ``further`` keys, as text.  Strings are kept
+    exactly; numbers become their decimal text; a missing key or JSON null
+    gives NULL.  ``items`` picks the arrays to explode (default: every array).
 
     ``variant_get`` (not the ``try_`` form) fails the job rather than
     produce an all-NULL row if an element cannot be read as text."""
@@ -94,7 +118,7 @@ def records(parsed: DataFrame, keep: list[str], items: Column | None = None) ->
     exploded = parsed.select(*keep, F.posexplode(source).alias("item_no", "item"))
     return exploded.select(
         *keep, F.col("item_no").cast("int").alias("item_no"),
-        *[F.expr(f"variant_get(item, '$.{k}', 'string')").alias(k) for k in RECORD_FIELDS])
+        *[field(k).alias(k) for k in [*RECORD_FIELDS, *further]])
 
 
 def json_type(value: Column) -> Column:
