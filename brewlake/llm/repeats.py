@@ -315,9 +315,10 @@ def _joined(spans: pa.ListScalar) -> list[tuple[int, int]]:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how much of it repeats in the corpus, and a digest
-    of what remains."""
+    """For every document, how much of it repeats in the corpus, what remains,
+    and a digest of that.  A character that was cut through reads as U+FFFD in
+    the remaining text."""
     found = remove_repeats(table(spark, data_dir, "documents"))
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
     return found.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                        F.sha2("kept", 256).alias("kept_sha256"))
+                        F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
