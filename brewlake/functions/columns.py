@@ -42,6 +42,11 @@ BREWERY_TYPES = [
 _WS = r"\p{IsWhite_Space}"
 
 
+def quoted(name: str) -> str:
+    """A column name for ``select``, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def blank_as_null(name: str) -> Column:
     """The column with an empty string read as NULL (nothing else changes)."""
     c = F.col(name)

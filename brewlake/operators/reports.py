@@ -104,15 +104,16 @@ ONE_SCAN_KEYS = ["country", "state", "city", "brewery_type"]
 ONE_SCAN_COLUMNS = ["report", DAY, *ONE_SCAN_KEYS, COUNT, "share_pct"]
 
 
-def all_reports(sn: DataFrame) -> DataFrame:
-    """The four gold reports from a single pass with grouping sets.  Each
-    output row is tagged by ``grouping_id()`` -- never by NULL tests, since
+def all_reports(sn: DataFrame, rows: Column | None = None) -> DataFrame:
+    """The four gold reports from a single pass with grouping sets.  ``rows``
+    is the aggregate that counts a group's rows, where ``sn`` holds counts
+    already.  Each output row is tagged by ``grouping_id()`` -- never by NULL tests, since
     a NULL key is a real group -- and key columns a report does not use are
     NULL."""
     sets = [[DAY] + r.keys for r in GOLD_REPORTS]
     gid = F.grouping_id(DAY, *ONE_SCAN_KEYS)
     agg = (sn.groupingSets([[F.col(c) for c in s] for s in sets], F.col(DAY), *[F.col(k) for k in ONE_SCAN_KEYS])
-           .agg(F.count(F.lit(1)).alias(COUNT), gid.alias("_gid")))
+           .agg((F.count(F.lit(1)) if rows is None else rows).alias(COUNT), gid.alias("_gid")))
     report = F.lit(None).cast("string")
     for r in GOLD_REPORTS:
         bits = sum(1 << (len(ONE_SCAN_KEYS) - 1 - i)

@@ -37,18 +37,22 @@ def ingest_facts(pages: DataFrame) -> DataFrame:
     return materialize(page_facts(pages))
 
 
-def ingest_records(pages: DataFrame, runs: DataFrame, facts: DataFrame | None = None,
-                   win: DataFrame | None = None) -> DataFrame:
-    """Bronze rows from pages: one per array element of each winning
-    attempt's chosen pages, repeated records kept."""
+def winning_pages(pages: DataFrame, runs: DataFrame, facts: DataFrame | None = None,
+                  win: DataFrame | None = None) -> DataFrame:
+    """The chosen pages of each winning attempt, parsed."""
     facts = ingest_facts(pages) if facts is None else facts
     chosen = chosen_pages(facts)
     win = winners(attempt_status(runs, chosen)) if win is None else win
     win_pages = materialize(chosen.join(win.select("fetch_id", "endpoint"), "fetch_id")
                             .select("page_id", "endpoint"))
-    bodies = (pages.select("page_id", "fetch_id", "run_date", "page_no", "body")
-              .join(win_pages, "page_id"))
-    return P.records(P.parse_pages(bodies),
+    return P.parse_pages(pages.select("page_id", "fetch_id", "run_date", "page_no", "body").join(win_pages, "page_id"))
+
+
+def ingest_records(pages: DataFrame, runs: DataFrame, facts: DataFrame | None = None,
+                   win: DataFrame | None = None) -> DataFrame:
+    """Bronze rows from pages: one per array element of each winning
+    attempt's chosen pages, repeated records kept."""
+    return P.records(winning_pages(pages, runs, facts, win),
                      ["endpoint", "run_date", "fetch_id", "page_no"]).select(*BRONZE_INGEST_COLUMNS)
 
 

@@ -90,13 +90,25 @@ def ok_items() -> Column:
     return F.when(verdict() == "ok", F.col("items"))
 
 
-def further_keys(parsed: DataFrame, items: Column | None = None) -> list[str]:
-    """The keys that occur in any record and have no column yet, in order.
-    Columns ignore case, so of keys that differ in case only, one is listed."""
+#: Names that the lake gives to columns of its own beside a record's fields.
+OWN_COLUMNS = ["endpoint", "run_date", "fetch_id", "page_no", "item_no", "snapshot", "ingest_date", "landed_at",
+               "dt_ingestao", "run"]
+
+
+def further_fields(parsed: DataFrame, items: Column | None = None) -> dict[str, str]:
+    """The keys of any record that have no column yet, by the column to put
+    them in.  It has the key's name; where that is taken (columns ignore case),
+    underscores follow."""
     item = parsed.select(F.explode(F.col("items") if items is None else items).alias("item"))
     keys = item.select(F.explode(F.map_keys(F.expr("variant_get(item, '$', 'map<string,variant>')"))).alias("key"))
-    found = {r[0].lower(): r[0] for r in keys.groupBy("key").count().orderBy(F.desc("key")).collect()}
-    return sorted(key for lower, key in found.items() if lower not in RECORD_FIELDS)
+    taken, columns = {*RECORD_FIELDS, *OWN_COLUMNS}, {}
+    for key in sorted({r[0] for r in keys.distinct().collect()} - set(RECORD_FIELDS)):
+        name = key
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns[name] = key
+    return columns
 
 
 def field(key: str) -> Column:
@@ -106,9 +118,9 @@ def field(key: str) -> Column:
 
 
 def records(parsed: DataFrame, keep: list[str], items: Column | None = None,
-            further: list[str] = ()) -> DataFrame:
+            further: dict[str, str] | None = None) -> DataFrame:
     """One row per array element: ``item_no`` (0-based), the 16 source keys
-    plus ``checked_on``, and any ``further`` keys, as text.  Strings are kept
+    plus ``checked_on``, and any ``further`` fields (column: key), as text.  Strings are kept
     exactly; numbers become their decimal text; a missing key or JSON null
     gives NULL.  ``items`` picks the arrays to explode (default: every array).
 
@@ -118,7 +130,7 @@ def records(parsed: DataFrame, keep: list[str], items: Column | None = None,
     exploded = parsed.select(*keep, F.posexplode(source).alias("item_no", "item"))
     return exploded.select(
         *keep, F.col("item_no").cast("int").alias("item_no"),
-        *[field(k).alias(k) for k in [*RECORD_FIELDS, *further]])
+        *[field(key).alias(name) for name, key in ({k: k for k in RECORD_FIELDS} | (further or {})).items()])
 
 
 def json_type(value: Column) -> Column:

@@ -3,6 +3,7 @@
 Layout under a table root::
 
     <root>/run=<R>/<date_col>=<D>/<k1>=.../<k2>=.../part-*.<fmt>   data
+    <root>/_schemas/<R>                                           columns of run R
     <root>/_commits/<D>/<R>                                       marker
 
 A Spark job writes every pending date of a run in one pass into a new run
@@ -19,10 +20,13 @@ Unreferenced run folders are left for a retention job; nothing is deleted.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from brewlake.functions.columns import quoted
 from brewlake.session import new_run_id, session_conf
 
 
@@ -44,6 +48,23 @@ def touch(spark: SparkSession, path: str) -> None:
         fs.create(p, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that holds a text."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -77,6 +98,14 @@ class DatedTable:
                 out[d] = runs[0] if self.mode == "once" else runs[-1]
         return out
 
+    def stored_schemas(self) -> dict[str, StructType | None]:
+        """The schema that each committed date was written with; None if it
+        is not known."""
+        done = self.committed()
+        known = set(list_names(self.spark, f"{self.root}/_schemas")) & set(done.values())
+        schemas = {run: StructType.fromJson(json.loads(read_text(self.spark, f"{self.root}/_schemas/{run}"))) for run in known}
+        return {d: schemas.get(run) for d, run in done.items()}
+
     def unreferenced_runs(self) -> list[str]:
         """Run folders no date serves: runs that crashed before publishing
         and runs replaced by later ones.  Listed for a retention job to
@@ -131,6 +160,7 @@ class DatedTable:
         with session_conf(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             (staged.write.format(self.fmt).options(**self.options)
              .partitionBy(*keys).save(f"{self.root}/run={run}"))
+        write_text(self.spark, f"{self.root}/_schemas/{run}", df.schema.json())
         for d in dates:
             touch(self.spark, f"{self.root}/_commits/{d}/{run}")
         return {"run": run, "written": dates, "skipped": skipped}
@@ -160,4 +190,4 @@ class DatedTable:
         with session_conf(self.spark, listing):
             df = (self.spark.read.format(self.fmt).options(**self.options)
                   .option("basePath", self.root).schema(read_schema).load(paths))
-        return df.select(*[f.name for f in schema.fields])
+        return df.select(*[quoted(f.name) for f in schema.fields])
