@@ -69,6 +69,18 @@ def snapshot_key() -> F.Column:
                        F.substring(F.sha2(F.col("endpoint"), 256), 1, 16))
 
 
+def read_bronze(spark: SparkSession, root: str, run_dates: list | None = None) -> DataFrame:
+    """The published bronze rows, of ``run_dates`` only if given; files of
+    other dates are then not read."""
+    table = bronze_table(spark, root, "replace")
+    schema = StructType(BRONZE_INGEST_SCHEMA.fields + [StructField("snapshot", StringType())])
+    wanted = None
+    if run_dates is not None:
+        days = {str(d) for d in run_dates}
+        wanted = [key for key in table.committed() if key.split("_")[0] in days]
+    return table.read(schema, wanted).select(*BRONZE_INGEST_COLUMNS)
+
+
 def write_bronze(spark: SparkSession, records: DataFrame, root: str,
                  snapshots: DataFrame | None = None, run_dates: list | None = None) -> DataFrame:
     """Publish each endpoint's snapshot once per run date; an earlier
@@ -81,12 +93,7 @@ def write_bronze(spark: SparkSession, records: DataFrame, root: str,
     if snapshots is not None:
         units = [r[0] for r in snapshots.select(snapshot_key()).distinct().collect()]
     table.write(records.withColumn("snapshot", snapshot_key()), units=units)
-    schema = StructType(BRONZE_INGEST_SCHEMA.fields + [StructField("snapshot", StringType())])
-    wanted = None
-    if run_dates is not None:
-        days = {str(d) for d in run_dates}
-        wanted = [key for key in table.committed() if key.split("_")[0] in days]
-    return table.read(schema, wanted).select(*BRONZE_INGEST_COLUMNS)
+    return read_bronze(spark, root, run_dates)
 
 
 def bronze_ingest_pages(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
