@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.functions.columns import (SOURCE_FIELDS, day_close_micros, epoch_micros,
+from brewlake.functions.columns import (SOURCE_FIELDS, day_close_micros, epoch_micros, pct,
                                         unicode_trim)
 from brewlake.operators.reports import DAY
 
@@ -83,3 +83,21 @@ def coordinates(bronze: DataFrame) -> DataFrame:
 def coordinate_counts(checked: DataFrame) -> DataFrame:
     return (checked.groupBy(F.col("ingest_date").alias(DAY), "reason")
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def column_dependencies(df: DataFrame, fields=SOURCE_FIELDS) -> DataFrame:
+    """How far each field follows from each other one: ``exceptions`` is the
+    least number of rows to leave out so that equal values of ``determinant``
+    always have equal values of ``dependent``, and ``follows_pct`` the share of
+    rows that remain.  NULL is a value like any other.  No rows, no result.
+
+    Most rows repeat from day to day, so equal rows are counted first.  Then a
+    pair of fields has one count per pair of values, which serves both ways."""
+    contents = df.groupBy(*fields).agg(F.count(F.lit(1)).alias("n"))
+    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("value_a"), F.col(b).alias("value_b"))
+             for i, a in enumerate(fields) for b in fields[i + 1:]]
+    cells = contents.select("n", F.inline(F.array(*pairs))).groupBy("a", "b", "value_a", "value_b").agg(F.sum("n").alias("n"))
+    way = lambda a, b: F.struct(F.col(a).alias("determinant"), F.col(b).alias("dependent"), F.col(f"value_{a}").alias("value"))
+    values = (cells.select("n", F.inline(F.array(way("a", "b"), way("b", "a")))).groupBy("determinant", "dependent", "value")
+              .agg(F.sum("n").alias("n"), F.max("n").alias("follow")))
+    return (values.groupBy("determinant", "dependent").agg((F.sum("n") - F.sum("follow")).alias("exceptions"), pct(F.sum("follow"), F.sum("n")).alias("follows_pct")))

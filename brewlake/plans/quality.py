@@ -37,3 +37,9 @@ def coordinate_check(spark: SparkSession, data_dir: str, out_root: str | None =
      .write.partitionBy("ingest_date").parquet(f"{root}/quarantine"))
     return Q.coordinate_counts(Q.coordinates(
         bronze_records(spark, data_dir, ["ingest_date", "longitude", "latitude"])))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each two source fields, how far one follows from the other, to
+    see which columns are redundant."""
+    return Q.column_dependencies(bronze_records(spark, data_dir, SOURCE_FIELDS))
