@@ -53,3 +53,18 @@ def test_type_model_beats_majority_on_held_out_names(spark):
     assert acc >= majority + 0.05
     preds = C.predict_types(model, df.select("id", "name").withColumn("name", F.upper("name")))
     assert preds.count() == df.count()
+
+
+def test_geo_clusters_cover_every_location(spark, sf001, tmp_path):
+    from brewlake.plans import entities
+    points = {r.id: (r.lat, r.lon) for r in entities.valid_points(entities.latest_snapshot(spark, sf001)).collect()}
+    found = entities.brewery_geo_clusters(spark, sf001, k=6, out_root=str(tmp_path)).collect()
+    assert {r.id for r in found} == set(points) and len(found) == len(points) and {r.cluster for r in found} == set(range(6))
+    centres = {r.cluster: (r.center_lat, r.center_lon) for r in found}
+    nearest = 0
+    for r in found:
+        away = {c: _haversine(points[r.id], centre) for c, centre in centres.items()}
+        assert abs(away[r.cluster] - r.distance_km) < 1e-3
+        nearest += away[r.cluster] == min(away.values())
+    # Regions are cut by means inside the globe, so a few border cases may differ.
+    assert nearest > 0.9 * len(found)
