@@ -128,6 +128,32 @@ def test_rows_with_one_id_keep_their_own_benchmark_matches(spark, monkeypatch):
         assert sorted(found) == [(0, []), (0, ["a"]), (1, ["a"]), (1, ["b"])]
 
 
+def test_benchmark_search_equals_plain_search():
+    # Made-up texts over few words, so that windows repeat and overlap.
+    rng = random.Random(7)
+    some = lambda n, kinds: [rng.choice("abcdefgh"[:kinds]) for _ in range(n)]
+    items = [(f"i{at}", some(rng.randrange(0, 30), 3)) for at in range(40)] + [("x", some(12, 8)), ("y", some(12, 8)), (None, some(9, 8))]
+    texts = [some(rng.randrange(0, 80), 2 + at % 7) for at in range(60)] + [items[-3][1] + items[-2][1], items[-1][1]]
+    tests = decontaminate.TestWindows.of([(i, " ".join(t).encode()) for i, t in items], 10)
+    found = list(decontaminate.search([" ".join(t).encode() for t in texts], tests))
+    holds = lambda long, short: any(long[k:k + len(short)] == short for k in range(len(long) - len(short) + 1))
+    for text, (n_words, spans, longest, ids) in zip(texts, found):
+        hit, starts, owners, most = set(), set(), set(), 0
+        for item, words in items:
+            for window in [words[k:k + 10] for k in range(max(1, len(words) - 9))] if words else []:
+                for at in range(len(text) - len(window) + 1):
+                    if text[at:at + len(window)] == window:
+                        hit.update(range(at, at + len(window)))
+                        starts.add(at)
+                        owners.add(item)
+        for at in starts:
+            while at + most < len(text) and any(holds(words, text[at:at + most + 1]) for _, words in items):
+                most += 1
+        assert n_words == len(text) and {k for s in spans for k in range(s["start"], s["end"])} == hit
+        assert ids == sorted(owners - {None}) and longest == most
+    assert found[60][2] == 12
+
+
 def test_token_ids_equal_the_library(docs):
     from tokenizers import Tokenizer
     vocabulary = bpe.load()
