@@ -95,14 +95,17 @@ def formatted(branches: DataFrame) -> DataFrame:
 
 def linear_replies(turns: DataFrame) -> DataFrame:
     """Flat conversations (conv_id, turn, role, text) as reply trees: each
-    turn answers the one before.  Turns of one number are ordered by role and
-    text, rows without a number come first, and repeated rows stay."""
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    turn answers the one before.  Of turns with one number, the system's come
+    first and the assistant's last, then text decides; rows without a number
+    come first, and repeated rows stay.  The numbered turns are stored, as
+    later steps read them several times."""
+    rank = F.when(F.col("role") == "system", 0).when(F.col("role") == TRAINED_ROLE, 2).otherwise(1)
+    order = Window.partitionBy("conv_id").orderBy("turn", rank, "role", "text")
     rows = turns.select("conv_id", "role", "text", F.row_number().over(order).alias("number"))
     name = lambda number: F.concat_ws(":", F.coalesce(F.col("conv_id").cast("string"), F.lit("none")), number)
-    return rows.select(F.col("conv_id").alias("tree"), name(F.col("number")).alias("node"),
-                       F.when(F.col("number") > 1, name(F.col("number") - 1)).alias("parent"),
-                       F.lit(0.0).alias("score"), "role", "text")
+    return materialize(rows.select(
+        F.col("conv_id").alias("tree"), name(F.col("number")).alias("node"),
+        F.when(F.col("number") > 1, name(F.col("number") - 1)).alias("parent"), F.lit(0.0).alias("score"), "role", "text"))
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
