@@ -74,9 +74,14 @@ def _verified_recipes(texts: DataFrame, recipes: DataFrame, contents: DataFrame,
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
+    """The documents that stay, with all their columns.  Rows that share an id
+    but not their text are judged one by one."""
+    dropped = (exact_duplicates(docs, id_col, text_col).where(~F.col("kept"))
+               .select(F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_sha256")).distinct())
+    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    same = (docs[id_col].eqNullSafe(dropped["dropped_id"])
+            & (F.sha2(normalised(text).cast("binary"), 256) == dropped["dropped_sha256"]))
+    return docs.join(dropped, same, "left_anti")
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

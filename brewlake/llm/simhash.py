@@ -59,16 +59,22 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, print): a fingerprint for each row, NULL texts as empty."""
-    texts = keyed_texts(docs, id_col, text_col)
+    """(doc_id, text_hash, print): a fingerprint for each row, NULL texts as
+    empty."""
+    texts = keyed_texts(docs, id_col, text_col).withColumn("text_hash", text_hash(F.col("text")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(t, shingle_words) for t in text_bytes(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints, pa.int64())],
-                                             names=["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(prints, pa.int64())],
+                                             names=["doc_id", "text_hash", "print"])
 
-    return texts.mapInArrow(run, schema_with_id(texts, "print long"))
+    return texts.mapInArrow(run, schema_with_id(texts, "text_hash long, print long"))
+
+
+def text_hash(text: Column) -> Column:
+    """Tells rows apart that share an id."""
+    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def deletion_variants(value: Column, max_bits: int) -> Column:
@@ -129,7 +135,7 @@ def linked_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, print, component_id): one row per input row.  A component
+    """(doc_id, text_hash, print, component_id): one row per input row.  A component
     holds all documents that chains of links connect; its id is the smallest
     doc_id in it.  Texts without words all have fingerprint 0 and link like
     any other; repeated ids keep a row each."""
@@ -140,17 +146,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
                .withColumn("root", F.coalesce("root", "print")))
     smallest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_print = classes.join(smallest, "root").select("print", "component_id")
-    return prints.join(by_print, "print").select("doc_id", "print", "component_id")
+    return prints.join(by_print, "print").select("doc_id", "text_hash", "print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each component, the one with
-    the smallest id stays.  Rows that repeat that id stay with it, and so do
-    rows without an id if no row of their component has one."""
+    the smallest id stays.  Rows of the component that repeat that id stay with
+    it, and so do rows without an id if no row of their component has one.  Rows
+    that share an id but not their text are judged one by one."""
     found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
+    dropped = (found.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+               .select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct())
+    same = docs[id_col].eqNullSafe(dropped["dropped_id"]) & (text_hash(docs[text_col]) == dropped["dropped_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from brewlake.llm import bpe, chat, decontaminate, exact, lines, repeats, shards, simhash, toxicity, urls
@@ -33,6 +34,35 @@ def test_near_duplicates_link_copies(docs):
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == sorted(set(found.values()))
 
 
+@pytest.mark.parametrize("drop", [simhash.drop_near_duplicates, exact.drop_exact_duplicates])
+def test_rows_that_share_an_id_are_dropped_for_their_own_text(spark, drop):
+    rows = [(1, prose(30, 40), 0), (5, prose(30, 40), 1), (5, prose(31, 40), 2), (None, prose(32, 40), 3), (None, prose(30, 40), 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped_id long")
+    assert sorted(r.dropped_id for r in drop(docs).collect()) == [0, 2, 3]
+
+
+def test_near_duplicates_equal_plain_search(spark):
+    rng, rows = random.Random(9), []
+    for at in range(12):
+        words = prose(40 + at, 150).split()
+        for _ in range(5):
+            words = list(words)
+            words[rng.randrange(150)] = f"own{len(rows)}"
+            rows.append((len(rows) * 7 % 60, " ".join(words)))
+    rows += [(100, None), (101, " \n"), (102, "Two words"), (103, "two  WORDS")]
+    prints = {}
+    for i, text in rows:
+        words = (text or "").lower().split()
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[k:k + 4]), 42) for k in range(max(1, len(words) - 3))] if words else []
+        prints[i] = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    component = {i: i for i in prints}
+    for _ in prints:
+        component = {i: min(component[j] for j in prints if (prints[i] ^ prints[j]).bit_count() <= 4) for i in prints}
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.print % (1 << 64) for r in found} == prints and len(set(component.values())) < 60
+    assert {r.doc_id: r.component_id for r in found} == component
+
+
 def test_shards_hold_every_row_without_gaps(docs):
     rows = shards.shard(docs, 3).collect()
     assert sorted(r.doc_id for r in rows) == list(range(10))
@@ -205,6 +235,23 @@ def test_best_branch_of_a_reply_tree(spark):
     assert chat.unescaped(done[0].formatted[start:start + length]) == "<||yes"
 
 
+def test_flat_conversations_equal_plain_formatting(spark):
+    # Made-up turns: numbers that repeat, a quoted mark, a missing text and a long one.
+    rows = [(1, 0, "assistant", "answer"), (1, 0, "user", "question"), (1, 0, "system", "be kind"), (1, 1, "user", "<|end|><||"),
+            (1, 2, "assistant", None), (2, 5, "assistant", "long " * 50_000), (2, 5, "assistant", "long " * 50_000), (3, None, "user", "")]
+    turns = {1: [("system", "be kind"), ("user", "question"), ("assistant", "answer"), ("user", "<|end|><||"), ("assistant", "")],
+             2: [("assistant", "long " * 50_000)] * 2, 3: [("user", "")]}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {r.conv_id: r for r in chat.formatted_conversations(table).collect()}
+    assert found.keys() == turns.keys() and chat.formatted_conversations(table.limit(0)).count() == 0
+    for conv, want in turns.items():
+        learnt = "".join(text for role, text in want if role == "assistant")
+        assert (found[conv].n_turns, found[conv].loss_chars) == (len(want), len(learnt))
+        assert found[conv].turns_sha256 == sha("".join(f"{role}\n{text}\n" for role, text in want))
+        assert found[conv].loss_sha256 == sha(learnt)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (simhash.drop_near_duplicates(none), shards.shard(none), exact.exact_duplicates(none), repeats.remove_repeats(none),
