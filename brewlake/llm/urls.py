@@ -22,9 +22,15 @@ from brewlake.session import materialize
 #: (verdict, host, path)
 RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
          ("block", "net", "/es/"), ("block", "net", "/fr/")]
-#: Words in a host name that mark a URL as unwanted when no labels are given:
-#: gambling, adult, pharmacy, advertising and spam sites.
-UNWANTED_HOST_WORDS = ["casino", "bets", "adult", "pills", "ads", "spam"]
+#: Words in a host name that mark a URL as unwanted when no labels are given, by
+#: category.
+UNWANTED_HOST_WORDS = {
+    "gambling": ["bet", "bets", "betting", "bingo", "casino", "casinos", "jackpot", "lottery", "poker", "roulette", "slots"],
+    "adult": ["adult", "cams", "erotic", "escort", "escorts", "nude", "porn", "sex", "webcam", "xxx"],
+    "pharmacy": ["cialis", "pharmacy", "pills", "steroids", "viagra"],
+    "advertising": ["ad", "ads", "adserver", "adservice", "banner", "banners", "clicks", "popup", "tracker", "tracking"],
+    "fraud": ["crack", "keygen", "malware", "phishing", "spam", "warez"],
+}
 #: Labelled URLs that training uses at most, chosen by a hash of the URL.
 TRAINING_URLS = 20_000
 TREES, TREE_DEPTH = 10, 3
@@ -87,17 +93,20 @@ class UrlModel:
         counts = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
         self.prior = (counts[1] + 1) / (counts[0] + 2)
         self.endings = materialize(rows.groupBy("ending").agg(
-            F.log1p(F.count(F.lit(1))).alias("ending_seen"),
-            ((F.sum("label") + self.prior) / (F.count(F.lit(1)) + 1)).alias("ending_blocked")))
+            F.count(F.lit(1)).alias("seen"), F.sum("label").alias("blocked")))
         self.trees = None
         if 0 < counts[1] < counts[0]:
             self.trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=TREE_DEPTH, seed=7).fit(
-                self._assembled(rows).coalesce(1))
-
-    def _assembled(self, rows: DataFrame) -> DataFrame:
-        """The endings have a row per training URL at most, so they are small."""
-        known = rows.join(F.broadcast(self.endings), "ending", "left").fillna(
-            {"ending_seen": 0.0, "ending_blocked": self.prior})
+                self._assembled(rows, 1, F.col("label")).coalesce(1))
+
+    def _assembled(self, rows: DataFrame, own: Column | int = 0, own_label: Column | int = 0) -> DataFrame:
+        """Rows with their features.  A training row is left out of its ending's
+        statistics, which would give its label away.  The endings have a row per
+        training URL at most, so they are small."""
+        known = rows.join(F.broadcast(self.endings), "ending", "left").fillna({"seen": 0, "blocked": 0})
+        seen = F.col("seen") - own
+        known = known.withColumns({"ending_seen": F.log1p(seen),
+                                   "ending_blocked": (F.col("blocked") - own_label + self.prior) / (seen + 1)})
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
 
     def block_score(self, urls: DataFrame) -> DataFrame:
@@ -114,7 +123,7 @@ def labelled_by_host_words(urls: DataFrame) -> DataFrame:
     and hyphens, is an unwanted one.  At most TRAINING_URLS rows, the same
     ones in every run."""
     words = F.split(url_host(F.col("url")), "[.-]")
-    unwanted = F.arrays_overlap(words, F.array(*map(F.lit, UNWANTED_HOST_WORDS)))
+    unwanted = F.arrays_overlap(words, F.array(*map(F.lit, sum(UNWANTED_HOST_WORDS.values(), []))))
     return (urls.where(url_host(F.col("url")) != "").select("url").orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS)
             .select("url", unwanted.cast("int").alias("label")))
 
