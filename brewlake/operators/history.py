@@ -12,7 +12,7 @@ Days are numbered by a small one-row-per-day table that is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -75,10 +75,18 @@ def compare_stacked(stacked: DataFrame, keys: list[str]) -> DataFrame:
     return per.select(*keys, "id", change.alias("change"))
 
 
+def content_digest() -> Column:
+    """128 bits that stand for a row's 16 source fields.  The hash skips NULLs,
+    so the places of NULLs are hashed too."""
+    nulls = F.concat(*[F.when(F.col(f).isNull(), "1").otherwise("0") for f in SOURCE_FIELDS])
+    return F.struct(*[F.xxhash64(F.lit(seed), nulls, *SOURCE_FIELDS).alias(f"h{seed}") for seed in (1, 2)])
+
+
 def snapshot_diff(sn: DataFrame) -> DataFrame:
     """Ids added, removed or changed (set of distinct contents differs)
-    between each day and the previous day present."""
-    rows = sn.select(DAY, "id", content().alias("_content"))
+    between each day and the previous day present.  Contents are compared by
+    digest, so wide rows never leave the task that reads them."""
+    rows = sn.select(DAY, "id", content_digest().alias("_content"))
     out = compare_stacked(stack_with_previous(rows, sn.select(DAY), ["id", "_content"]), ["_d"])
     return (out.where(F.col("change") != "same")
             .select(F.col("_d").alias(DAY), "id", "change"))
@@ -107,12 +115,11 @@ def openings_closings(sn: DataFrame) -> DataFrame:
 def changed_attributes(sn: DataFrame) -> DataFrame:
     """Per day and non-id field: ids present on the day and the previous day
     whose chosen value differs (NULL vs value is a change)."""
-    best = dedup_by_id(sn).select(DAY, "id", F.struct(*NON_ID_FIELDS).alias("_v"))
-    stacked = stack_with_previous(best, sn.select(DAY), ["id", "_v"])
-    per = (stacked.groupBy("_d", "id").agg(
-        F.max(F.when(F.col("_side") == "n", F.col("_v"))).alias("_n"),
-        F.max(F.when(F.col("_side") == "o", F.col("_v"))).alias("_o"))
-        .where(F.col("_n").isNotNull() & F.col("_o").isNotNull()))
+    best = dedup_by_id(sn).select(DAY, "id", F.struct(*NON_ID_FIELDS).alias("_n"))
+    before = Window.partitionBy("id").orderBy(DAY)
+    per = (best.join(F.broadcast(neighbours(sn.select(DAY))), DAY)
+           .select(F.col(DAY).alias("_d"), "_n", "_prev", F.lag("_n").over(before).alias("_o"), F.lag(DAY).over(before).alias("_seen"))
+           .where(F.col("_seen") == F.col("_prev")))
     sums = per.groupBy("_d").agg(*[
         F.count_if(~F.col(f"_n.{f}").eqNullSafe(F.col(f"_o.{f}"))).alias(f) for f in NON_ID_FIELDS])
     stacked_sums = sums.select("_d", F.explode(F.array(*[
