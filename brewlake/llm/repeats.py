@@ -20,8 +20,11 @@ possible:
    length are compared byte by byte; after a hash collision the sort is done
    again with other hashes.
 4. An anchor that very many different texts share, such as one in boilerplate,
-   would fill one task.  There each string is counted by its own 128-bit
-   digest, which spreads the texts over all tasks.
+   would fill one task.  There strings are counted by 128-bit digests, which
+   spreads the texts over all tasks.  Neighbouring strings count together: if
+   what they have in common is unique, none repeats, and if all that they cover
+   is the same wherever the common part is, all repeat.  Single strings are
+   counted only in between, where a repeated passage begins or ends.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +49,8 @@ PIECE_SHARE = 0.32
 BLOCK = 1 << 19
 #: Different texts around one anchor's piece that are sorted in one task.
 SORTED_TOGETHER = 1000
+#: Neighbouring strings that are counted together around a crowded anchor.
+NEIGHBOURS = 16
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -198,28 +204,84 @@ def repeated_starts(texts: list[bytes], group: np.ndarray, before: np.ndarray, l
     return text[found], start[found]
 
 
+def _digests(texts: list[bytes]) -> list[pa.Array]:
+    """The 128-bit digests of texts as two columns of numbers."""
+    joined = b"".join(blake2b(t, digest_size=16).digest() for t in texts)
+    return [pa.array(half) for half in np.frombuffer(joined, np.int64).reshape(-1, 2).T]
+
+
+def _small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
+def _neighbour_digests(covered: DataFrame, length: int, together: int) -> DataFrame:
+    """(doc_id, text_hash, once, first, low, high, common1, common2, all1, all2):
+    for neighbouring strings, which start ``low`` to ``high`` bytes behind
+    ``first``, digests of the text that they have in common and of all that
+    they cover.  The latter is NULL where the covered text ends before.
+    Neighbours are counted off from the anchor, so they are the same in every
+    text."""
+    schema = schema_with_id(covered, "text_hash long, once boolean, first long, low long, high long, "
+                                     "common1 long, common2 long, all1 long, all2 long")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small_batches(batches):
+            rows, common, every = [], [], []
+            for row, (text, before) in enumerate(zip(batch["covered"].to_pylist(), (batch["anchor"].to_numpy() - batch["first"].to_numpy()).tolist())):
+                last = len(text) - length
+                for high in range(before - (before - last) // together * together, -1, -together):
+                    low = high - together + 1
+                    rows.append((row, max(low, 0), min(high, last), low >= 0 and high <= last))
+                    common.append(text[high:low + length])
+                    every.append(text[max(low, 0):high + length])
+            owner, low, high, whole = np.array(rows, np.int64).reshape(-1, 4).T
+            there, owner = pa.array(whole.astype(bool)), pa.array(owner)
+            none = pa.scalar(None, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c].take(owner) for c in ("doc_id", "text_hash", "once", "first")), pa.array(low), pa.array(high),
+                 *_digests(common), *(pc.if_else(there, half, none) for half in _digests(every))], names=schema.names)
+
+    return covered.mapInArrow(run, schema)
+
+
 def _string_digests(covered: DataFrame, length: int) -> DataFrame:
-    """(doc_id, text_hash, once, start, string) of every string of ``length``
-    bytes in the covered texts; ``string`` is its digest."""
-    schema = schema_with_id(covered, "text_hash long, once boolean, start long, string binary")
+    """(doc_id, text_hash, once, start, string1, string2) of the strings that
+    start in the covered texts' ``ranges``; the last two are its digest."""
+    schema = schema_with_id(covered, "text_hash long, once boolean, start long, string1 long, string2 long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 100):
-                part = batch.slice(at, 100)
-                texts = part["covered"].to_pylist()
-                counts = np.array([len(t) - length + 1 for t in texts])
-                row = np.repeat(np.arange(len(texts)), counts)
-                start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + part["first"].to_numpy()[row]
-                digests = [blake2b(t[k:k + length], digest_size=16).digest() for t in texts for k in range(len(t) - length + 1)]
-                owner = pa.array(row)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(owner), part["text_hash"].take(owner), part["once"].take(owner), pa.array(start), pa.array(digests, pa.binary())],
-                    names=schema.names)
+        for batch in _small_batches(batches):
+            texts, ranges = batch["covered"].to_pylist(), batch["ranges"].to_pylist()
+            places = [(row, at) for row, some in enumerate(ranges) for r in some for at in range(r["low"], r["high"] + 1)]
+            row, at = np.array(places, np.int64).reshape(-1, 2).T
+            owner = pa.array(row)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c].take(owner) for c in ("doc_id", "text_hash", "once")), pa.array(batch["first"].to_numpy()[row] + at),
+                 *_digests([texts[r][k:k + length] for r, k in places])], names=schema.names)
 
     return covered.mapInArrow(run, schema)
 
 
+def _repeats_among_many(covered: DataFrame, length: int) -> DataFrame:
+    """(doc_id, text_hash, start, end) of repeats around crowded anchors."""
+    groups = materialize(_neighbour_digests(covered, length, min(NEIGHBOURS, length)))
+    shared = groups.groupBy("common1", "common2").agg(
+        F.count(F.lit(1)).alias("n"),
+        ((F.count("all1") == F.count(F.lit(1))) & (F.min("all1") == F.max("all1")) & (F.min("all2") == F.max("all2"))).alias("settled"))
+    open_ = materialize(groups.join(shared.where("n > 1"), ["common1", "common2"])
+                        .select("doc_id", "text_hash", "once", "first", "low", "high", F.coalesce("settled", F.lit(False)).alias("settled")))
+    alike = open_.where("settled AND once").select(
+        "doc_id", "text_hash", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end"))
+    ranges = (open_.where("NOT settled").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("first").alias("_first"))
+              .agg(F.collect_set(F.struct("low", "high")).alias("ranges")))
+    same = covered["doc_id"].eqNullSafe(F.col("_id")) & (covered["text_hash"] == F.col("_hash")) & (covered["first"] == F.col("_first"))
+    strings = materialize(_string_digests(covered.join(ranges, same).select("doc_id", "text_hash", "once", "first", "covered", "ranges"), length))
+    again = strings.groupBy("string1", "string2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    single = strings.where("once").join(again, ["string1", "string2"]).select(
+        "doc_id", "text_hash", "start", (F.col("start") + length).alias("end"))
+    return alike.unionAll(single)
+
+
 def _ends_of_repeats(packed: DataFrame, open_anchors: DataFrame, length: int) -> DataFrame:
     """(doc_id, text_hash, start, end) of repeats among different texts that
     share an anchor's piece."""
@@ -256,10 +318,8 @@ def _ends_of_repeats(packed: DataFrame, open_anchors: DataFrame, length: int) ->
     covered = materialize(with_found(packed, wanted, "inner").select("doc_id", "text_hash", "packed", "anchors").mapInArrow(cut, cut_schema))
     among_few = (covered.where(~F.col("crowded")).repartition("piece").sortWithinPartitions("piece")
                  .mapInArrow(compare, schema_with_id(packed, "text_hash long, start long, end long")))
-    strings = _string_digests(covered.where("crowded"), length)
-    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    among_many = strings.where("once").join(again, "string").select("doc_id", "text_hash", "start", (F.col("start") + length).alias("end"))
-    return among_few.unionAll(among_many)
+    crowded = covered.where("crowded")
+    return among_few if crowded.isEmpty() else among_few.unionAll(_repeats_among_many(crowded, length))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from brewlake.llm import bpe, chat, decontaminate, exact, lines, repeats, shards, simhash, toxicity, urls
+from brewlake.session import materialize
 
 WORDS = [f"{a}{b}" for a in "ka lo mi ru te vo".split() for b in "n s ra del po".split()]
 EMPTY = "doc_id long, text string, row string, shard string"
@@ -77,8 +78,12 @@ def test_exact_duplicates_even_when_hashes_collide(docs, chunk_hash):
     assert found[2] == (0, 3) and found[5] == (5, 2) and found[7] == (7, 1) and found[9] == (9, 1)
 
 
-@pytest.mark.parametrize("length", [40, 400])
-def test_repeated_passages(docs, length):
+@pytest.mark.parametrize("length, together", [(40, 1000), (400, 1000), (40, 1), (400, 1)])
+def test_repeated_passages(docs, length, together, monkeypatch):
+    monkeypatch.setattr(repeats, "SORTED_TOGETHER", together)
+    shared = prose(50, 90)
+    cut = [(20 + i, prose(60 + i, 20) + shared[i * 9:500 + i * 5] + prose(80 + i, 20), "x", "y") for i in range(8)]
+    docs = docs.unionByName(docs.sparkSession.createDataFrame(cut, EMPTY))
     texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     seen = {}
     for i, t in texts.items():
@@ -100,8 +105,11 @@ def test_a_passage_in_many_texts_is_not_sorted_in_one_task(spark, monkeypatch):
 
     monkeypatch.setattr(repeats, "SORTED_TOGETHER", 5)
     monkeypatch.setattr(repeats, "repeated_starts", watched)
+    monkeypatch.setattr(repeats, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    stored = []
     found = repeats.remove_repeats(spark.createDataFrame(rows, EMPTY)).collect()
-    assert len(found) == 30
+    digests = [df.count() for df in stored if {"common1", "string1"} & set(df.columns)]
+    assert len(found) == 30 and len(digests) == 2 and sum(digests) < 30 * 100
     for r in found:
         start = rows[r.doc_id][1].index(shared)
         assert len(r.removed) == 1 and r.removed[0].start <= start and r.removed[0].end >= start + 450
