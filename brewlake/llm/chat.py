@@ -49,28 +49,32 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ``messages`` has tree, node, parent, score and any more columns; node is
     unique and not NULL.  Returns them with ``branch`` (its leaf) and
     ``place`` (0 at the root).  Branches rank by mean score, then length, then
-    leaf.  A message whose parent doesn't exist is a root; messages that
+    leaf.  A message whose parent isn't in its tree is a root; messages that
     answer each other in a circle have no root and are left out.  A NULL
     score counts as 0."""
     nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
-    present = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("_there"))
+    present = nodes.select(F.col("tree").alias("_tree"), F.col("node").alias("_node"))
+    in_tree = (F.col("parent") == F.col("_node")) & F.col("tree").eqNullSafe(F.col("_tree"))
     # up: the message `steps` replies above; total: the scores passed so far.
-    look = materialize(nodes.join(present, "parent", "left").select(
-        "tree", "node", F.when(F.col("_there"), F.col("parent")).alias("up"), F.col("score").alias("total"), F.lit(1).cast("long").alias("steps")))
-    rounds, limit = [look], messages.count().bit_length() + 1
-    while len(rounds) <= limit and not look.where("up IS NOT NULL").isEmpty():
-        above = look.select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("steps").alias("_steps"))
-        look = materialize(look.join(above, "up", "left").select(
-            "tree", "node", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps")))
-        rounds.append(look)
-    rooted = look.where("up IS NULL")
-    answered = nodes.select(F.col("parent").alias("node")).distinct()
+    rounds = [materialize(nodes.join(present, in_tree, "left").select(
+        "tree", "node", F.col("_node").alias("up"), F.col("score").alias("total"), F.lit(1).cast("long").alias("steps")))]
+    rooted, limit = rounds[0].where("up IS NULL"), rounds[0].count().bit_length() + 1
+    while len(rounds) <= limit and not (looking := rounds[-1].where("up IS NOT NULL")).isEmpty():
+        # Trees whose messages have all reached the root take no further part.
+        deep = looking.select(F.col("tree").alias("_tree")).distinct()
+        above = (looking.unionAll(rooted).join(deep, F.col("tree").eqNullSafe(F.col("_tree")), "left_semi")
+                 .select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("steps").alias("_steps")))
+        rounds.append(materialize(looking.join(above, "up").select(
+            "tree", "node", F.col("_up").alias("up"), (F.col("total") + F.col("_total")).alias("total"),
+            (F.col("steps") + F.col("_steps")).alias("steps"))))
+        rooted = rooted.unionAll(rounds[-1].where("up IS NULL"))
+    answered = rounds[0].select(F.col("up").alias("node")).distinct()
     ranked = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")), F.desc("steps"), "node")
     leaves = (rooted.join(answered, "node", "left_anti").withColumn("_rank", F.row_number().over(ranked))
               .where(F.col("_rank") <= per_tree))
     paths = leaves.select(F.col("node").alias("branch"), "node")
-    for step in rounds:
+    # The longest steps come first, so each round about doubles the paths.
+    for step in reversed(rounds):
         higher = paths.join(step.where("up IS NOT NULL").select("node", "up"), "node").select("branch", F.col("up").alias("node"))
         paths = materialize(paths.unionAll(higher))
     place = rooted.select("node", (F.col("steps") - 1).alias("place"))

@@ -243,6 +243,36 @@ def test_best_branch_of_a_reply_tree(spark):
     assert chat.unescaped(done[0].formatted[start:start + length]) == "<||yes"
 
 
+def test_best_branches_equal_a_walk_from_every_leaf(spark):
+    # Made-up replies in 40 trees; some answer a message of another tree, which makes them roots.
+    rng = random.Random(8)
+    rows = [(node % 40 or None, node, rng.choice([None, rng.randrange(node), node - 40 if node > 40 else None]) if node else None,
+             rng.choice([None, 0.5, 1.0, 2.0])) for node in range(900)]
+    trees, parents, scores = ({r[1]: r[at] for r in rows} for at in (0, 2, 3))
+    up = {n: p if p is not None and trees[p] == trees[n] else None for n, p in parents.items()}
+    best = {}
+    for leaf in set(up) - set(up.values()):
+        path = [leaf]
+        while up[path[-1]] is not None:
+            path.append(up[path[-1]])
+        rank = (-sum(scores[n] or 0.0 for n in path) / len(path), -len(path), leaf)
+        best[trees[leaf]] = min(best.get(trees[leaf], (rank, path)), (rank, path))
+    found = chat.best_branches(spark.createDataFrame(rows, "tree long, node long, parent long, score double")).collect()
+    assert sorted((r.branch, r.place, r.node) for r in found) == sorted(
+        (path[0], place, node) for _, path in best.values() for place, node in enumerate(reversed(path)))
+
+
+def test_a_long_conversation_costs_short_ones_nothing(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(chat, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    # Made-up turns: 1,000 conversations of two turns, and one of 300.
+    turns = spark.range(2_300).selectExpr("if(id < 2000, id div 2, -1) conv_id", "cast(id as int) turn", "'user' role", "'hi' text")
+    best = chat.best_branches(chat.linear_replies(turns))
+    assert best.count() == 2_300 and len(written) > 15
+    # The turns, their first step, their next step, and paths that double from leaves to whole conversations.
+    assert sum(step.count() for step in written) < 2_300 * 2 + 1_000 + 300 * 9 + 1_001 * 10 + 2_300 + 600
+
+
 def test_flat_conversations_equal_plain_formatting(spark):
     # Made-up turns: numbers that repeat, a quoted mark, a missing text and a long one.
     rows = [(1, 0, "assistant", "answer"), (1, 0, "user", "question"), (1, 0, "system", "be kind"), (1, 1, "user", "<|end|><||"),
