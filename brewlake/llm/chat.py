@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -55,19 +56,21 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     present = nodes.select(F.col("tree").alias("_tree"), F.col("node").alias("_node"))
     in_tree = (F.col("parent") == F.col("_node")) & F.col("tree").eqNullSafe(F.col("_tree"))
-    # up: the message `steps` replies above; total: the scores passed so far.
-    rounds = [materialize(nodes.join(present, in_tree, "left").select(
-        "tree", "node", F.col("_node").alias("up"), F.col("score").alias("total"), F.lit(1).cast("long").alias("steps")))]
-    rooted, limit = rounds[0].where("up IS NULL"), rounds[0].count().bit_length() + 1
-    while len(rounds) <= limit and not (looking := rounds[-1].where("up IS NOT NULL")).isEmpty():
+    # up: the message `steps` replies above; total: the scores passed so far;
+    # moved: whether this round changed the row.
+    look = materialize(nodes.join(present, in_tree, "left").select(
+        "tree", "node", F.col("_node").alias("up"), F.col("score").alias("total"), F.lit(1).cast("long").alias("steps"), F.lit(True).alias("moved")))
+    rounds, limit = [look], look.count().bit_length() + 1
+    while len(rounds) <= limit and not (looking := look.where("up IS NOT NULL")).isEmpty():
         # Trees whose messages have all reached the root take no further part.
         deep = looking.select(F.col("tree").alias("_tree")).distinct()
-        above = (looking.unionAll(rooted).join(deep, F.col("tree").eqNullSafe(F.col("_tree")), "left_semi")
-                 .select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("steps").alias("_steps")))
-        rounds.append(materialize(looking.join(above, "up").select(
-            "tree", "node", F.col("_up").alias("up"), (F.col("total") + F.col("_total")).alias("total"),
-            (F.col("steps") + F.col("_steps")).alias("steps"))))
-        rooted = rooted.unionAll(rounds[-1].where("up IS NULL"))
+        look = look.join(deep, F.col("tree").eqNullSafe(F.col("_tree")), "left_semi")
+        above = look.select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("steps").alias("_steps"))
+        look = materialize(look.join(above, "up", "left").select(
+            "tree", "node", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
+            (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"), F.col("up").isNotNull().alias("moved")))
+        rounds.append(look)
+    rooted = materialize(reduce(DataFrame.unionAll, [step.where("up IS NULL AND moved").drop("up", "moved") for step in rounds]))
     answered = rounds[0].select(F.col("up").alias("node")).distinct()
     ranked = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")), F.desc("steps"), "node")
     leaves = (rooted.join(answered, "node", "left_anti").withColumn("_rank", F.row_number().over(ranked))

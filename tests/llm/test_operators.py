@@ -269,8 +269,8 @@ def test_a_long_conversation_costs_short_ones_nothing(spark, monkeypatch):
     turns = spark.range(2_300).selectExpr("if(id < 2000, id div 2, -1) conv_id", "cast(id as int) turn", "'user' role", "'hi' text")
     best = chat.best_branches(chat.linear_replies(turns))
     assert best.count() == 2_300 and len(written) > 15
-    # The turns, their first step, their next step, and paths that double from leaves to whole conversations.
-    assert sum(step.count() for step in written) < 2_300 * 2 + 1_000 + 300 * 9 + 1_001 * 10 + 2_300 + 600
+    # The turns, their first two steps, all steps of the long one, where each ends, and paths that double from leaves on.
+    assert sum(step.count() for step in written) < 2_300 * 4 + 300 * 9 + 1_001 * 10 + 2_300 + 600
 
 
 def test_flat_conversations_equal_plain_formatting(spark):
