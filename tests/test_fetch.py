@@ -105,6 +105,19 @@ def test_listings_of_unknown_length(spark, tmp_path):
     assert len(asked) < 30
 
 
+def test_long_listings_need_few_rounds(spark, tmp_path):
+    rounds = []
+
+    def with_url(requests):
+        rounds.append(1)
+        body = F.when(F.col("page_no") <= 1500, "[{}]").otherwise("[]")
+        return requests.withColumn("url", F.concat(F.lit("data:application/json,"), body))
+
+    pages, progress = crawl(spark, spark.createDataFrame([("a",)], "listing string"), with_url, f"{tmp_path}/landed")
+    assert [tuple(r) for r in progress.collect()] == [("a", 1501, True)] and pages.count() == 1501
+    assert len(rounds) <= 12
+
+
 def test_json_that_repeats_keys_or_imitates_the_end_mark(spark):
     bodies = ['[{"id":"1","id":"2"}]', '[{}],"<end>"]', '[{}] x', '[{"a":[1,{"b":null}]}]']
     pages = spark.createDataFrame([(i, b, 200) for i, b in enumerate(bodies)], "page_id int, body string, http_status int")
