@@ -142,30 +142,38 @@ def duplicate_records(sn: DataFrame) -> DataFrame:
 CURRENT_COLUMNS = SOURCE_FIELDS + ["first_seen", "last_seen", "is_current"]
 
 
+def _one_row_per_id(rows: DataFrame, last: str, landed: str, first: str) -> DataFrame:
+    """Earliest first day, and the content with the latest last day, then the
+    latest landing, then the greatest content."""
+    newest = F.max(F.struct(F.col(last).alias("last_seen"), F.col(landed).alias("_landed_at"), content(NON_ID_FIELDS).alias("c")))
+    return (rows.groupBy("id").agg(F.min(first).alias("first_seen"), newest.alias("_r"))
+            .select("id", *[F.col(f"_r.c.{f}").alias(f) for f in NON_ID_FIELDS],
+                    "first_seen", "_r.last_seen", "_r._landed_at"))
+
+
 def current_rows(sn: DataFrame) -> DataFrame:
     """Per id: first_seen, last_seen and the content on last_seen, computed
-    from snapshot rows.  The same reduction merges a stored current table
-    with new snapshots, so merging in any order, or twice, agrees."""
-    best = dedup_by_id(sn)
-    return (best.groupBy("id").agg(
-        F.min(DAY).alias("first_seen"),
-        F.max(F.struct(F.col(DAY), F.col("landed_at"), content().alias("c"))).alias("_r"))
-        .select(*[F.col(f"_r.c.{f}").alias(f) for f in SOURCE_FIELDS],
-                "first_seen", F.col(f"_r.{DAY}").alias("last_seen"),
-                F.col("_r.landed_at").alias("_landed_at")))
+    from snapshot rows in one aggregation, so wide rows move once.  The same
+    reduction merges a stored current table with new snapshots, so merging in
+    any order, or twice, agrees."""
+    return _one_row_per_id(sn, DAY, "landed_at", DAY)
 
 
 def merge_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Upsert: a stored current table and new rows from ``current_rows``
-    (both with ``_landed_at``) reduced per id: earliest first_seen, content
-    of the latest last_seen (then latest landing, then greatest content)."""
-    both = updates if current is None else current.select(*updates.columns).unionByName(updates)
-    return (both.groupBy("id").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max(F.struct(F.col("last_seen"), F.col("_landed_at"), content().alias("c"))).alias("_r"))
-        .select(*[F.col(f"_r.c.{f}").alias(f) for f in SOURCE_FIELDS],
-                "first_seen", F.col("_r.last_seen").alias("last_seen"),
-                F.col("_r._landed_at").alias("_landed_at")))
+    (both with ``_landed_at``) reduced per id."""
+    if current is None:
+        return updates
+    return _one_row_per_id(current.select(*updates.columns).unionByName(updates), "last_seen", "_landed_at", "first_seen")
+
+
+def latest_day(sn: DataFrame, current: DataFrame | None):
+    """The latest day of snapshot rows and a stored current table.  It is read
+    from the dates alone, so the merge need not run for it."""
+    days = sn.select(DAY)
+    if current is not None:
+        days = days.union(current.select("last_seen"))
+    return days.agg(F.max(DAY)).first()[0]
 
 
 def flag_current(merged: DataFrame, latest_day) -> DataFrame:

@@ -58,12 +58,9 @@ def upsert_current(spark: SparkSession, snapshot_rows: DataFrame, root: str) ->
     table = DatedTable(spark, root, "version", mode="replace")
     done = table.committed()
     current = table.read(CURRENT_SCHEMA).drop("version", "is_current") if done else None
-    updates = H.current_rows(snapshot_rows)
-    merged = H.merge_current(current, updates)
-    latest = merged.agg(F.max("last_seen")).first()[0]
-    merged = H.flag_current(merged, latest)
+    merged = H.flag_current(H.merge_current(current, H.current_rows(snapshot_rows)), H.latest_day(snapshot_rows, current))
     # One version folder: the table is replaced as a whole on every merge.
-    table.write(merged.withColumn("version", F.lit("current")))
+    table.write(merged.withColumn("version", F.lit("current")), units=["current"])
     return table.read(CURRENT_SCHEMA).select(*H.CURRENT_COLUMNS)
 
 

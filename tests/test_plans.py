@@ -50,3 +50,9 @@ def test_silver_filters_prune_partitions(spark, odd):
     build_silver(spark, bronze_records(spark, odd).where(F.col("ingest_date") <= "2026-09-02"), root)
     p = plan(read_silver(spark, root).where(F.col("country") == "Ireland"))
     assert re.search(r"PartitionFilters: \[[^\]]*country", p)
+
+
+def test_current_rows_move_once(spark, sf001):
+    sn = bronze_records(spark, sf001).withColumnRenamed("ingest_date", "dt_ingestao")
+    p = plan(H.merge_current(None, H.current_rows(sn)))
+    assert p.count("Exchange hashpartitioning") == 1
