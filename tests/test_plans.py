@@ -10,6 +10,7 @@ from brewlake.operators import history as H
 from brewlake.operators import reports as R
 from brewlake.plans.silver import build_silver, read_silver
 from brewlake.session import run_folder
+from brewlake.sources.snapshots import DatedTable
 from brewlake.sources.tables import bronze_records
 
 
@@ -56,3 +57,10 @@ def test_current_rows_move_once(spark, sf001):
     sn = bronze_records(spark, sf001).withColumnRenamed("ingest_date", "dt_ingestao")
     p = plan(H.merge_current(None, H.current_rows(sn)))
     assert p.count("Exchange hashpartitioning") == 1
+
+
+def test_joins_with_an_empty_dated_table_are_dropped(spark, sf001):
+    rows = bronze_records(spark, sf001)
+    stored = DatedTable(spark, run_folder(spark, "t_plan_empty"), "batch").read(rows.schema)
+    p = plan(rows.subtract(stored))
+    assert "Join" not in p and p.count("Exchange hashpartitioning") == 1
