@@ -48,13 +48,19 @@ def locations(points: DataFrame) -> DataFrame:
     x, y, z = unit_vector(F.col("lat"), F.col("lon"))
     return loc.withColumn("x", x).withColumn("y", y).withColumn("z", z)
 
+def chord_of(km: str) -> Column:
+    """The straight line, in radii, between points at a distance on the sphere."""
+    return 2 * F.sin(F.col(km) / (2 * EARTH_RADIUS_KM))
+
 def _width(level: Column) -> Column:
     return F.pow(F.lit(2.0), -level.cast("double"))
 
 def _cell_at(level: Column, prefix: str = "", offset=(0, 0, 0)) -> Column:
+    """A number that stands for a cell of a level.  Two cells may share one by
+    chance, which only adds candidates."""
     w = _width(level)
-    return F.array(*[F.floor(F.col(f"{prefix}{c}") / w).cast("long") + F.lit(offset[k])
-                     for k, c in enumerate("xyz")])
+    return F.xxhash64(level, *[F.floor(F.col(f"{prefix}{c}") / w).cast("long") + F.lit(offset[k])
+                               for k, c in enumerate("xyz")])
 
 def _all_levels(df: DataFrame, prefix: str = "") -> DataFrame:
     """Every row once per level, with its cell at that level."""
@@ -73,9 +79,9 @@ def nearest_locations(loc: DataFrame) -> DataFrame:
     cand = materialize(_all_levels(
         loc.select(F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),
                    F.col("min_id").alias("c_id"), F.col("x").alias("c_x"),
-                   F.col("y").alias("c_y"), F.col("z").alias("c_z")), "c_"))
-    occupied = cand.groupBy("level", "cell").agg(F.count(F.lit(1)).alias("_n"))
-    shared = (cand.join(occupied.where(F.col("_n") >= 2), ["level", "cell"])
+                   F.col("y").alias("c_y"), F.col("z").alias("c_z")), "c_").drop("c_x", "c_y", "c_z"))
+    occupied = cand.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
+    shared = (cand.join(occupied.where(F.col("_n") >= 2), "cell")
               .groupBy(F.col("c_lat").alias("lat"), F.col("c_lon").alias("lon"))
               .agg(F.max("level").alias("_own")))
     # A location alone in its cell at every level starts at the coarsest,
@@ -85,17 +91,16 @@ def nearest_locations(loc: DataFrame) -> DataFrame:
     todo = materialize(loc.select("lat", "lon", "x", "y", "z").join(shared, ["lat", "lon"], "left")
                        .withColumn("level", start).drop("_own"))
     found = []
-    while todo.limit(1).count() > 0:
-        probe = todo.select("*", F.explode(F.array(*[
+    while levels := [r[0] for r in todo.select("level").distinct().collect()]:
+        probe = todo.select("lat", "lon", "level", F.explode(F.array(*[
             _cell_at(F.col("level"), "", o) for o in _OFFSETS])).alias("cell"))
-        pairs = (probe.join(cand, ["level", "cell"])
+        pairs = (probe.join(cand.where(F.col("level").isin(levels)).drop("level"), "cell")
                  .where(~((F.col("c_lat") == F.col("lat")) & (F.col("c_lon") == F.col("lon")))))
-        chord = F.sqrt(F.pow(F.col("x") - F.col("c_x"), 2) + F.pow(F.col("y") - F.col("c_y"), 2)
-                       + F.pow(F.col("z") - F.col("c_z"), 2))
         dist = haversine_km(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon"), EARTH_RADIUS_KM)
-        best = (pairs.withColumn("_chord", chord).withColumn("_d", dist)
+        best = (pairs.withColumn("_d", dist)
                 .groupBy("lat", "lon", "level")
-                .agg(F.min(F.struct("_d", "c_id", "_chord")).alias("b")))
+                .agg(F.min(F.struct("_d", "c_id")).alias("b"))
+                .select("lat", "lon", "level", F.struct("b.*", chord_of("b._d").alias("_chord")).alias("b")))
         done = materialize(
             best.where((F.col("b._chord") <= _width(F.col("level"))) | (F.col("level") == COARSEST))
             .select("lat", "lon", F.col("b.c_id").alias("nb_id"), F.col("b._d").alias("distance_km")))
