@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from brewlake.operators.reports import DAY
-from brewlake.plans.silver import build_silver, read_silver, silver_table
+from brewlake.plans.silver import read_silver, silver_table, store_silver
 from brewlake.session import materialize, session_conf
 from brewlake.sources.snapshots import DatedTable, path_exists
 
@@ -43,10 +43,10 @@ def record_files(spark: SparkSession, root: str, dates) -> None:
 
 
 def build_recorded_silver(spark: SparkSession, bronze: DataFrame, root: str, rebuild=()) -> list:
-    """Build silver under ``root`` as ``build_silver`` does and record the files
+    """Build silver under ``root`` as ``store_silver`` does and record the files
     of every date that was written, which are returned."""
     before = silver_table(spark, f"{root}/silver").committed()
-    build_silver(spark, bronze, f"{root}/silver", rebuild=rebuild)
+    store_silver(spark, bronze, f"{root}/silver", rebuild=rebuild)
     written = [d for d, run in silver_table(spark, f"{root}/silver").committed().items() if before.get(d) != run]
     if written:
         record_files(spark, root, written)
